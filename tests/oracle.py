@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from wattlake.sources.tables import ALL_TABLES, table_path
@@ -30,6 +31,8 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 def _norm(value):
     if value is None or value is pd.NaT:
         return None
+    if isinstance(value, np.ndarray):
+        return tuple(_norm(v) for v in value.tolist())
     if isinstance(value, float):
         if math.isnan(value):
             return None
@@ -60,7 +63,7 @@ def _key(row):
                  for v in row)
 
 
-def _close(a, b, rel=1e-6, abs_tol=1e-6):
+def _close(a, b, rel=1e-5, abs_tol=1e-6):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):

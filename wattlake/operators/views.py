@@ -21,7 +21,7 @@ DEFAULT_REPO = "org_core-services"
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
-def _ts(value: dt.datetime | str) -> Column:
+def ts_literal(value: dt.datetime | str) -> Column:
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value))
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
@@ -29,7 +29,7 @@ def _ts(value: dt.datetime | str) -> Column:
 
 def since(col: str, as_of: dt.datetime | str, days: int = 0, hours: int = 0) -> Column:
     """``col > as_of - interval``: the dashboards' look-back filter."""
-    return F.col(col) > (_ts(as_of) - F.make_dt_interval(F.lit(days), F.lit(hours)))
+    return F.col(col) > (ts_literal(as_of) - F.make_dt_interval(F.lit(days), F.lit(hours)))
 
 
 def day(col: str = "date") -> Column:
@@ -147,7 +147,7 @@ def daily_site_trend(jobs: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> Da
     The filter on the truncated day is pushed below the aggregation by
     filtering rows whose day qualifies.
     """
-    daily = daily_energy_by_site(jobs.where(day() > (_ts(as_of) - F.make_dt_interval(F.lit(days)))))
+    daily = daily_energy_by_site(jobs.where(day() > (ts_literal(as_of) - F.make_dt_interval(F.lit(days)))))
     return daily.select("day", "site", "arch", "total_j").orderBy("day", "site", "arch")
 
 
@@ -174,7 +174,7 @@ def measurement_trend(jobs: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> D
 
 def component_trend(components: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Daily energy per component over the window, summed over sites and jobs."""
-    recent = components.where(day() > (_ts(as_of) - F.make_dt_interval(F.lit(days))))
+    recent = components.where(day() > (ts_literal(as_of) - F.make_dt_interval(F.lit(days))))
     return (component_energy_daily(recent).groupBy("day", "component")
             .agg(F.sum("total_j").alias("energy_j")))
 

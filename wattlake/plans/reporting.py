@@ -55,7 +55,7 @@ WITH dedup AS (
                 WHEN lower(repo_name) LIKE '%ml%' OR lower(repo_name) LIKE '%ai%' OR lower(repo_name) LIKE '%llm%' THEN 'ML'
                 WHEN lower(repo_name) LIKE '%mlops%' OR lower(repo_name) LIKE '%devops%' THEN 'MLOPS'
                 WHEN lower(repo_name) LIKE '%verl%' THEN 'RL' ELSE 'UNKNOWN' END
-         ELSE upper(trim(category)) END AS category,
+         ELSE replace(upper(trim(category)), 'ẞ', 'SS') END AS category,
     CASE WHEN arch IS NULL OR trim(arch) = '' THEN 'x86_64' ELSE arch END AS arch_norm
   FROM dedup
 ), valid AS (
