@@ -29,7 +29,7 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(value):
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, np.ndarray):
         return tuple(_norm(v) for v in value.tolist())

@@ -12,8 +12,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-UTC_SETTINGS = {
+# Runtime settings every query relies on: UTC buckets, and no constraint
+# propagation, whose cost grows quickly with the number of derived columns
+# in the wide feature plans.
+RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 SCALE_SETTINGS = {
@@ -38,10 +42,11 @@ def build_session(
     that one shuffle partition holds roughly 128-256 MB.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
-    settings = {**UTC_SETTINGS, **SCALE_SETTINGS,
+    settings = {**RUNTIME_SETTINGS, **SCALE_SETTINGS,
                 "spark.sql.shuffle.partitions": str(shuffle_partitions),
                 "spark.ui.enabled": "false",
-                "spark.ui.showConsoleProgress": "false"}
+                "spark.ui.showConsoleProgress": "false",
+                "spark.driver.memory": "8g"}
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -51,9 +56,10 @@ def build_session(
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, which all bucketing assumes."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the runtime settings: UTC time zone, no constraint propagation."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
