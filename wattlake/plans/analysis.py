@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.operators import cleaning, reports, stored
+from wattlake.operators import reports, stored
+from wattlake.plans.curated import clean_table
 from wattlake.plans.curation import CLEAN_JOBS_CTE
 from wattlake.plans.reporting import VALID_COMPONENTS_CTE
 from wattlake.sources import tables
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_jobs(tables.job_runs(spark, root))
+    return clean_table(spark, root)
 
 
 def site_stats(spark: SparkSession, root: str) -> DataFrame:

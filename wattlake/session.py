@@ -93,3 +93,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_root(spark: SparkSession) -> str:
+    """Folder for durable job state: model store, manifests, stream checkpoints.
+
+    ``wattlake.work.dir`` names it; otherwise it lies inside the session's
+    shared checkpoint folder.
+    """
+    configured = spark.conf.get("wattlake.work.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_root(spark).rstrip("/") + "/wattlake-work"
