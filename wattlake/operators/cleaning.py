@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions import labels
 from wattlake.functions.joins import null_safe_join
-from wattlake.functions.ordering import grouped_quantiles, with_chunks, with_position
+from wattlake.functions.ordering import DEFAULT_CHUNK_ROWS, grouped_quantiles, with_chunks, with_position
 from wattlake.operators.stored import ENERGY_COLS, JOB_KEY, distinct_rows, first_per_key
 
 # Gap lengths (in rows) for series repair: up to this many rows are
@@ -83,7 +83,7 @@ def _repaired(c: str, w: Window) -> Column:
 
 
 def repair_gaps(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[str] = ("job_name",),
-                order: Sequence[str] = ("row_id",)) -> DataFrame:
+                order: Sequence[str] = ("row_id",), chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Fill gaps in each group's series, column by column.
 
     A gap is a run of nulls.  Gaps of up to 5 rows after a value are
@@ -96,7 +96,7 @@ def repair_gaps(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[s
     by = list(by)
     reach = MAX_CARRY + 1
     positioned = with_position(df, by, list(order))
-    chunked = with_chunks(positioned, by, "_pos", before=reach, after=reach)
+    chunked = with_chunks(positioned, by, "_pos", before=reach, after=reach, chunk_rows=chunk_rows)
     w = Window.partitionBy(*by, "_chunk").orderBy("_pos")
     out = chunked.select(*[(_repaired(c, w).alias(c) if c in cols else F.col(c))
                            for c in chunked.columns])

@@ -72,9 +72,10 @@ def run_conversion(landing: DataFrame, sites: DataFrame, lake_root: str,
     if manifest is not None:
         manifest = manifest.where(F.col("batch") != batch_id)
     chosen = files_to_convert(landing, manifest)
-    write_lake(lake_rows(landing, sites, chosen), lake_root, batch_id)
+    rows = lake_rows(landing, sites, chosen)
+    write_lake(rows, lake_root, batch_id)
     write_batch(chosen.withColumn("converted_at", F.current_timestamp()), f"{lake_root}/manifest", batch_id)
-    return spark.read.parquet(f"{lake_root}/data/batch={batch_id}")
+    return spark.read.schema(rows.schema).parquet(f"{lake_root}/data/batch={batch_id}")
 
 
 def read_lake(spark, lake_root: str, kind: str | None = None) -> DataFrame:
