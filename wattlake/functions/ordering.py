@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +64,11 @@ def prefix_sums(
         staged = staged.withColumn(f"_w_{name}", weights[name])
     # The range bounds are sampled, so the partitioned rows are written once;
     # both branches below must see the same partition of every row.
+    # The input is kept while the range bounds are sampled and the rows shuffled.
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = materialize(staged.repartitionByRange(n, F.col("_g"), *order)
                          .withColumn("_pid", F.spark_partition_id()))
+    staged.unpersist()
     local = Window.partitionBy("_pid", "_g").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     for name in weight_names:

@@ -63,18 +63,25 @@ def winsorize(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[str
     return joined.drop(*[f"_cap_{c}" for c in cols])
 
 
-def _repaired(c: str, w: Window) -> Column:
+def _repaired(c: str, up: Window, down: Window) -> Column:
+    """Repaired value of column ``c``, from running windows in both directions.
+
+    ``up`` runs from the chunk start to the previous row, ``down`` from the
+    chunk end to the next row; both are incremental, so each row costs O(1).
+    A known value further than 21 rows away means the gap is too long.
+    """
     known = F.when(F.col(c).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(c).alias("v")))
     reach = MAX_CARRY + 1
-    prev = F.last(known, ignorenulls=True).over(w.rowsBetween(-reach, -1))
-    nxt = F.first(known, ignorenulls=True).over(w.rowsBetween(1, reach))
-    ahead = F.count(F.lit(1)).over(w.rowsBetween(1, reach))
+    prev = F.last(known, ignorenulls=True).over(up)
+    nxt = F.last(known, ignorenulls=True).over(down)
+    ahead = F.row_number().over(down.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1
     pos = F.col("_pos")
+    near_prev = prev.isNotNull() & (pos - prev["p"] <= reach)
     inner_gap = nxt["p"] - prev["p"] - 1
     interpolated = prev["v"] + (nxt["v"] - prev["v"]) * (pos - prev["p"]) / (nxt["p"] - prev["p"])
     trailing_gap = pos + ahead - prev["p"]
     return (F.when(F.col(c).isNotNull(), F.col(c))
-             .when(prev.isNull(), F.lit(None))
+             .when(~near_prev, F.lit(None))
              .when(nxt.isNotNull(),
                    F.when(inner_gap <= MAX_INTERPOLATE, interpolated)
                     .when(inner_gap <= MAX_CARRY, prev["v"]))
@@ -91,14 +98,17 @@ def repair_gaps(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[s
     repeats); gaps of 6 to 20 rows carry the last value; longer gaps and
     leading gaps stay null.  Rows are positioned within the group and cut
     into chunks with 21 neighbour rows copied on each side, which covers
-    every frame the rule looks at.
+    every distance the rule looks at; inside a chunk, running windows in
+    both directions find the nearest known values.
     """
     by = list(by)
     reach = MAX_CARRY + 1
     positioned = with_position(df, by, list(order))
     chunked = with_chunks(positioned, by, "_pos", before=reach, after=reach, chunk_rows=chunk_rows)
-    w = Window.partitionBy(*by, "_chunk").orderBy("_pos")
-    out = chunked.select(*[(_repaired(c, w).alias(c) if c in cols else F.col(c))
+    part = Window.partitionBy(*by, "_chunk")
+    up = part.orderBy(F.col("_pos").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = part.orderBy(F.col("_pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    out = chunked.select(*[(_repaired(c, up, down).alias(c) if c in cols else F.col(c))
                            for c in chunked.columns])
     return out.where(F.col("_home")).drop("_pos", "_chunk", "_home")
 

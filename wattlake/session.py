@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings every query relies on: UTC buckets, and no constraint
@@ -92,7 +93,11 @@ def materialize(df: DataFrame) -> DataFrame:
     them.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first, so writing the checkpoint does not compute ``df`` a second time.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return written
 
 
 def work_root(spark: SparkSession) -> str:
