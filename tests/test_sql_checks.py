@@ -1,4 +1,4 @@
-"""Every plan with a reference SQL statement returns the same rows as DuckDB."""
+"""Every plan with a DuckDB statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -26,10 +26,10 @@ def _cases():
 
 
 @pytest.mark.parametrize("plan,sql", _cases())
-def test_plan_matches_reference_sql(spark, root, plan, sql):
+def test_plan_matches_duckdb_sql(spark, root, plan, sql):
     assert_same(plan(spark, root), sql, root)
 
 
 @pytest.mark.parametrize("plan,sql", _cases())
-def test_plan_matches_reference_sql_on_odd_rows(spark, odd_root, plan, sql):
+def test_plan_matches_duckdb_sql_on_odd_rows(spark, odd_root, plan, sql):
     assert_same(plan(spark, odd_root), sql, odd_root)
