@@ -1,29 +1,71 @@
-"""The training-corpus pipeline: documents in, packed training sequences out."""
+"""The training-corpus pipeline: documents in, packed training sequences out.
+
+Each stage takes (spark, docs, sf_dir) and works on everything that the stage
+before it kept.  All but the last return the columns of ``docs``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattlake.llm.decontamination import benchmark_matches
 from wattlake.llm.jaccard_join import linked_documents
+from wattlake.llm.line_dedup import remove_repeated_passages
+from wattlake.llm.packing import packed_sequences
+from wattlake.llm.quality_rules import judge_documents
 from wattlake.llm.words import read_documents, stored
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality rules reject."""
+    good = judge_documents(docs).where("kept").select("doc_id")
+    return docs.join(good, "doc_id", "left_semi")
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that occur in the corpus before; a document of which no word is left goes."""
+    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left_text"))
+    text = F.when(F.col("left_text").isNull(), F.col("text")).otherwise(F.col("left_text"))
+    rest = docs.join(cut, "doc_id", "left").where("left_text IS NULL OR left_text RLIKE '[^ \\\\t-\\\\r]'")
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(
+            F.length("left_text").cast(docs.schema["n_chars"].dataType))
+    return rest.withColumns(changed).select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies.
 
     Documents without any words are in no group and stay.
     """
-    groups = linked_documents(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = linked_documents(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold an item of the benchmark table."""
+    found = benchmark_matches(docs, read_documents(spark, sf_dir, "benchmark")).select("doc_id")
+    return docs.join(found, "doc_id", "left_anti")
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack what is left into training sequences."""
+    return packed_sequences(docs)
 
 
 STAGES = [
+    ("quality rules", keep_good_documents),
+    ("line dedup", drop_repeated_passages),
     ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_contaminated),
+    ("best-fit packing", pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to ``documents`` under ``sf_dir``; each result is stored before the next."""
+    """Apply every stage to ``documents`` under ``sf_dir``; each result is stored before the next stage reads it."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))

@@ -4,10 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattlake.llm.decontamination import benchmark_matches
 from wattlake.llm.jaccard_join import linked_documents
+from wattlake.llm.line_dedup import remove_repeated_passages
+from wattlake.llm.packing import packed_sequences
+from wattlake.llm.quality_rules import judge_documents
 from wattlake.llm.words import read_documents
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their 3-word shingles."""
     return linked_documents(read_documents(spark, folder), size=3, percent=90)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts after removal of passages that occur in the corpus before."""
+    return remove_repeated_passages(read_documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return judge_documents(read_documents(spark, folder))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return benchmark_matches(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packed_sequences(read_documents(spark, folder))
