@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.joins import null_safe_join
 from wattlake.llm.words import WORD_SEPARATORS, stored
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -173,11 +174,8 @@ def judge_documents(docs: DataFrame, min_group: int = 200, outlier_rate: float =
     small = F.col("count") < min_group
     passed = passed.withColumn("source_unit", F.when(small, F.lit(None)).otherwise(F.col("source")))
     by_lang = passed.groupBy("lang", "source_unit").agg(F.sum("count").alias("pooled"))
-    units = passed.join(by_lang, passed["lang"].eqNullSafe(by_lang["lang"])
-                        & passed["source_unit"].eqNullSafe(by_lang["source_unit"])).select(
-        passed["lang"], passed["source"],
-        F.when(F.col("pooled") >= min_group, F.to_json(F.struct(passed["lang"], passed["source_unit"])))
-        .otherwise(F.lit("")).alias("unit"), "count")
+    unit = F.when(F.col("pooled") >= min_group, F.to_json(F.struct("lang", "source_unit"))).otherwise(F.lit(""))
+    units = null_safe_join(passed, by_lang, ["lang", "source_unit"]).select("lang", "source", unit.alias("unit"), "count")
     total = units.groupBy("unit").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group)
     units = stored(units.join(total, "unit").select("lang", "source", "unit"))
 
