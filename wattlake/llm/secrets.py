@@ -139,10 +139,9 @@ def passing_limits(counts: dict[str, list[int]], false_share: float) -> dict[str
         limit = 2.0  # nothing passes
         for low in range(ranges // 2, -1, -1):
             found = sum(held[low:])
-            ordinary = sum(max(0.0, c - level) for c in held[low:ranges // 2])
-            if not found or ordinary > false_share * found:
-                break
-            limit = low / ranges
+            ordinary = sum(held[low:ranges // 2]) - level * (ranges // 2 - low)
+            if found and ordinary <= false_share * found:
+                limit = low / ranges
         limits[stratum] = limit
     return limits
 
