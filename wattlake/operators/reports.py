@@ -118,21 +118,15 @@ def component_share(components: DataFrame) -> DataFrame:
 
 def full_grid(df: DataFrame, row: str, col: str, value: Column, out: str,
               col_type: str | None = None) -> DataFrame:
-    """A zero-filled pivot of ``value`` by (row, col), returned as long rows.
+    """``value`` for every pair of a row and a column value that occur, 0 where they never meet.
 
-    Every row value is paired with every column value that occurs in the
-    input; missing cells are 0.
+    Null is a value like any other, and labels that differ only in case stay apart.
     """
-    wide = df.groupBy(row).pivot(col).agg(value)
-    cols = [c for c in wide.columns if c != row]
-    if not cols:
-        long = df.select(F.col(row), F.col(col).cast("string"), F.lit(0.0).alias(out)).where(F.lit(False))
-    else:
-        long = wide.unpivot([row], [F.col(f"`{c}`") for c in cols], col, out)
-        long = long.withColumn(out, F.coalesce(F.col(out).cast("double"), F.lit(0.0)))
-    if col_type:
-        long = long.withColumn(col, F.col(col).cast(col_type))
-    return long
+    cells = df.groupBy(row, col).agg(value.alias(out))
+    # Both lists are short: labels, not rows.
+    grid = cells.select(row).distinct().crossJoin(cells.select(col).distinct())
+    long = null_safe_join(grid, cells, [row, col], "left").withColumn(out, F.coalesce(F.col(out).cast("double"), F.lit(0.0)))
+    return long.withColumn(col, F.col(col).cast(col_type)) if col_type else long
 
 
 def site_source_pivot(clean: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ then decides which rows the views count.
 
 De-duplication is a grouped ``min_by`` on the key: it aggregates map-side,
 so exact repeats and hot keys collapse before the shuffle, and null key
-parts group together as the natural key requires.
+parts group together as the natural key requires.  Each column is an
+aggregate of its own, so a view that needs few columns reads and shuffles
+only those, and a filter on a key column reaches the scan.
 """
 
 from __future__ import annotations
@@ -35,11 +37,13 @@ def distinct_rows(df: DataFrame, id_col: str = "row_id") -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "row_id") -> DataFrame:
-    """Keep the row with the lowest ``order_col`` per key, nulls equal."""
-    cols = df.columns
-    return (df.groupBy(*keys)
-              .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_r"))
-              .select("_r.*"))
+    """Keep the row with the lowest ``order_col`` per key, nulls equal.
+
+    Rows of one key with the same ``order_col`` must be exact copies.
+    """
+    kept = [F.min(c).alias(c) if c == order_col else F.min_by(c, order_col).alias(c)
+            for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*kept).select(*df.columns)
 
 
 def fill_numbers(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:

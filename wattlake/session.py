@@ -100,13 +100,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return written
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def work_root(spark: SparkSession) -> str:
     """Folder for durable job state: model store, manifests, stream checkpoints.
 
-    ``wattlake.work.dir`` names it; otherwise it lies inside the session's
-    shared checkpoint folder.
+    ``wattlake.work.dir`` names it; otherwise it lies in the folder that
+    ``spark.checkpoint.dir`` names, so later sessions with the same settings
+    find it.  Only a local session with neither starts afresh each time.
     """
     configured = spark.conf.get("wattlake.work.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/wattlake-work"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return shared.rstrip("/") + "/wattlake-work"

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.sources.ingest import read_batches, site_arch, write_batch
+from wattlake.sources.ingest import batch_folder, read_batches, site_arch, write_batch
 from wattlake.sources.landing import file_kind, parse_landed_files
 
 LAKE_COLUMNS = ("file_id", "line", "kind", "site", "arch", "source_file", "date", "pipeline_id",
@@ -57,10 +57,10 @@ def write_lake(rows: DataFrame, lake_root: str, batch_id: str) -> None:
     """ZSTD Parquet partitioned by kind, site, year and month, one folder per batch.
 
     Rows are clustered by the partition columns first, so each task writes
-    few partition folders and files stay large.
+    few partition folders and files stay large; a busy site's month is split.
     """
-    (rows.repartition(*PARTITIONS).write.mode("overwrite").option("compression", "zstd")
-         .partitionBy(*PARTITIONS).parquet(f"{lake_root}/data/batch={batch_id}"))
+    (rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy(*PARTITIONS).parquet(batch_folder(f"{lake_root}/data", batch_id)))
 
 
 def run_conversion(landing: DataFrame, sites: DataFrame, lake_root: str,
@@ -68,14 +68,12 @@ def run_conversion(landing: DataFrame, sites: DataFrame, lake_root: str,
     """Convert new and changed files into the lake and record them in the manifest."""
     spark = landing.sparkSession
     batch_id = batch_id or uuid.uuid4().hex
-    manifest = read_batches(spark, f"{lake_root}/manifest")
-    if manifest is not None:
-        manifest = manifest.where(F.col("batch") != batch_id)
+    manifest = read_batches(spark, f"{lake_root}/manifest", but=batch_id)
     chosen = files_to_convert(landing, manifest)
     rows = lake_rows(landing, sites, chosen)
     write_lake(rows, lake_root, batch_id)
     write_batch(chosen.withColumn("converted_at", F.current_timestamp()), f"{lake_root}/manifest", batch_id)
-    return spark.read.schema(rows.schema).parquet(f"{lake_root}/data/batch={batch_id}")
+    return spark.read.schema(rows.schema).parquet(batch_folder(f"{lake_root}/data", batch_id))
 
 
 def read_lake(spark, lake_root: str, kind: str | None = None) -> DataFrame:
