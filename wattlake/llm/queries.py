@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.llm.decontamination import benchmark_matches
 from wattlake.llm.jaccard_join import linked_documents
+from wattlake.llm.language_model import text_scores
 from wattlake.llm.license_scan import license_paragraphs
 from wattlake.llm.line_dedup import remove_repeated_passages
 from wattlake.llm.packing import packed_sequences
@@ -61,3 +62,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs of documents that state a licence."""
     return license_paragraphs(read_documents(spark, folder))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of the corpus."""
+    return text_scores(read_documents(spark, folder))
