@@ -162,3 +162,12 @@ def test_stream_ingest_equals_batch_ingest(spark, root):
     out = ingestion.stream_ingest_files(spark, root).select("file_id", "line").collect()
     batch = ingestion.ingest_job_files(spark, root).select("file_id", "line").collect()
     assert sorted(out) == sorted(batch)
+
+
+def test_quoted_line_break_stays_in_its_record(spark):
+    """Text made up for the test: a break inside quotes, then a stray quote that spoils only its own line."""
+    content = ('date,pipeline_id,repo_name,total_energy_j\r\n2026-04-01_10:00:00,1,"org\r\n""a"", b",5\r\n'
+               '2026-04-01_10:00:00,2,"bad,6\r\n2026-04-01_10:00:00,3,"ok",7\r\n2026-04-01_10:00:00,4,plain,8')
+    landed = spark.createDataFrame([(1, "raw/s/master_energy_database.csv", content)], "file_id long, path string, content string")
+    rows = landing.parse_landed_files(landed).select("pipeline_id", "repo_name", "total_energy_j").collect()
+    assert [tuple(r) for r in rows] == [("1", 'org\n"a", b', 5.0), ("3", "ok", 7.0), ("4", "plain", 8.0)]

@@ -121,3 +121,26 @@ def run_energy_stats(pipelines: DataFrame) -> DataFrame:
                           F.count(F.lit(1)).alias("runs"))
                      .withColumn("range_j", F.col("max_j") - F.col("min_j"))
                      .select("level", "group", "mean_j", "min_j", "max_j", "range_j", "runs"))
+
+
+def pipeline_energy_by_site(pipelines: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Commit history in which a run has only the jobs of its own site."""
+    per = jobs.where("pipeline_id is not null").groupBy("pipeline_id", "site").agg(
+        F.count("*").alias("job_count"), F.avg("duration_s").alias("avg_job_duration_s"),
+        F.sum("cpu_j").alias("total_cpu_j"), F.sum("ram_j").alias("total_ram_j"), F.sum("gpu_j").alias("total_gpu_j"))
+    return pipelines.join(per, ["pipeline_id", "site"], "left").select(
+        "row_id", "date", "pipeline_id", "commit_id", "repo_name", "branch", "trigger", "total_pipeline_energy_j", "site",
+        labels.measurement_src(F.col("measurement")).alias("measurement_src"),
+        F.coalesce("job_count", F.lit(0)).cast("bigint").alias("job_count"),
+        "avg_job_duration_s", "total_cpu_j", "total_ram_j", "total_gpu_j")
+
+
+def reconcile_run_energy(pipelines: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Measured energy of each run beside the sum of its jobs; runs and jobs without the other stay."""
+    runs = pipelines.where("pipeline_id <> ''").select("pipeline_id", "site", F.col("total_pipeline_energy_j").alias("run_j"))
+    sums = jobs.where("pipeline_id <> ''").groupBy("pipeline_id", "site").agg(
+        F.sum("total_energy_j").alias("jobs_j"), F.count("*").alias("job_count"))
+    return runs.join(sums, ["pipeline_id", "site"], "full").select(
+        "pipeline_id", "site", "run_j", "jobs_j", F.coalesce("job_count", F.lit(0)).cast("bigint").alias("job_count"),
+        (100 * F.col("jobs_j") / F.col("run_j")).alias("covered_pct"),
+        F.when(F.col("job_count").isNull(), "run_only").when(F.col("run_j").isNull(), "jobs_only").otherwise("both").alias("status"))

@@ -11,10 +11,13 @@ are combined before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.joins import null_safe_join
+
 # Grams of CO2 per joule used for the CO2 equivalent (839 g/kWh).
 CO2_G_PER_J = 0.000233
 DEFAULT_REPO = "org_core-services"
@@ -271,3 +274,48 @@ def top_branches(jobs: DataFrame, repo: str = DEFAULT_REPO, k: int = 10) -> Data
                 .agg(F.round(F.sum("total_energy_j"), 2).alias("total_j"),
                      F.count(F.lit(1)).alias("runs"))
                 .orderBy(F.desc("total_j"), F.asc_nulls_last("branch")).limit(k))
+
+
+def co2_by_site(jobs: DataFrame, as_of=DEFAULT_AS_OF, factor: float = CO2_G_PER_J, days: int = 30) -> DataFrame:
+    """Energy of each site over the look-back window, and its CO2 equivalent in grams."""
+    totals = jobs.where(since("date", as_of, days)).groupBy("site").agg(F.sum("total_energy_j").alias("total_j"))
+    return totals.withColumn("co2_g", F.round(F.col("total_j") * F.lit(factor), 4))
+
+
+def filtered_overview(jobs: DataFrame, sites: Sequence[str] = (), categories: Sequence[str] = (), repos: Sequence[str] = (),
+                      as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Energy in total and per day, site, category, repository and job, for what the pickers select.
+
+    An empty list selects everything.
+    """
+    chosen = jobs.where(since("date", as_of, days))
+    for column, values in (("site", sites), ("category", categories), ("repo_name", repos)):
+        if values:
+            chosen = chosen.where(F.col(column).isin(*values))
+    label = {"total": F.lit("all"), "day": F.date_format("date", "yyyy-MM-dd"), "site": F.col("site"),
+             "category": F.col("category"), "repo": F.col("repo_name"), "job": F.col("job_name")}
+    sections = F.array(*[F.struct(F.lit(name).alias("section"), value.cast("string").alias("label"))
+                         for name, value in label.items()])
+    return (chosen.select("total_energy_j", F.explode(sections).alias("s")).groupBy("s.section", "s.label")
+            .agg(F.sum("total_energy_j").alias("total_j"), F.avg("total_energy_j").alias("avg_j"), F.count("*").alias("runs")))
+
+
+def copied_job_energy(jobs: DataFrame) -> DataFrame:
+    """Per pipeline and site, jobs that another site loaded before with identical figures.
+
+    Each group of equal figures is reduced to its first row per site, so the
+    rows of a busy group are aggregated, never paired.
+    """
+    figures = ["pipeline_id", "job_name", "date", "duration_s", "total_energy_j", "cpu_j", "ram_j", "sd_j", "nic_j", "gpu_j"]
+    jobs = jobs.where("pipeline_id <> ''").select("row_id", "site", *figures)
+    per_site = jobs.groupBy(*figures, "site").agg(F.min("row_id").alias("first"))
+    # A job is a copy if the group's first row, or the first one of any other site, came before it.
+    first_two = per_site.groupBy(*figures).agg(F.min(F.struct("first", "site")).alias("lead"), F.count("*").alias("sites")).where("sites > 1")
+    second = null_safe_join(per_site, first_two, figures).where(F.col("site") != F.col("lead.site")).groupBy(*figures).agg(
+        F.first("lead").alias("lead"), F.min("first").alias("second"))
+    marked = null_safe_join(jobs, second, figures, "left")
+    before = F.when(F.col("site") == F.col("lead.site"), F.col("second")).otherwise(F.col("lead.first"))
+    copy = F.coalesce(before < F.col("row_id"), F.lit(False))
+    return (marked.groupBy("pipeline_id", "site")
+            .agg(F.count("*").alias("jobs"), F.count_if(copy).alias("copied_jobs"),
+                 F.sum(F.when(copy, F.col("total_energy_j"))).alias("copied_j")).where("copied_jobs > 0"))

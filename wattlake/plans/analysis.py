@@ -6,12 +6,15 @@ components), builds the curated table and reports on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import reports, stored
 from wattlake.plans.curated import clean_table
 from wattlake.plans.curation import CLEAN_JOBS_CTE
 from wattlake.plans.reporting import VALID_COMPONENTS_CTE
+from wattlake.session import work_root
 from wattlake.sources import tables
 
 
@@ -338,9 +341,20 @@ UNION ALL SELECT 'ebpf_coverage_low', 'ebpf', ebpf FROM t WHERE ebpf < 50
 """
 
 
+def export_energy_summary_csv(summary: DataFrame, path: str) -> None:
+    """Write the energy summary as one CSV file with a header row.
+
+    The summary is an aggregate bounded by sites x categories x sources x
+    months, so a single output partition is small.
+    """
+    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
 def export_energy_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The curated summary by site, category, source and month (as exported)."""
-    return reports.energy_summary(_clean(spark, root))
+    """Export the curated summary by site, category, source and month as CSV, and return its rows."""
+    summary = reports.energy_summary(_clean(spark, root))
+    export_energy_summary_csv(summary, f"{work_root(spark)}/exports/{os.path.basename(root.rstrip('/'))}/energy_summary")
+    return summary
 
 
 EXPORT_ENERGY_SUMMARY_SQL = CLEAN_JOBS_CTE + """

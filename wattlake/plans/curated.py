@@ -1,48 +1,48 @@
-"""The curated job table and the feature table, built once per session and folder.
+"""The curated job table and the feature table, built once for each state of the stored jobs.
 
-Many queries read the same derived tables.  Each is computed once, written
-to the session's checkpoint folder and read back by later queries of the
-same session, just as a scheduled job would write them to the lake for its
-readers.  A change of the source table (its modification time) rebuilds
-them.
+Many queries read the same derived tables.  Each is computed once and written
+as ZSTD Parquet under the session's work folder, with a table of row counts
+beside the curated one, and read back by later queries and sessions.  A change
+of the source files (names, sizes, times) builds new ones.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from wattlake.operators import cleaning, features
-from wattlake.session import materialize
+from wattlake.session import path_exists, work_root
 from wattlake.sources import tables
 
-_BUILT: dict[tuple, DataFrame] = {}
-
-
-def _stamp(root: str, name: str) -> float:
-    path = tables.table_path(root, name)
-    try:
-        return os.path.getmtime(path)
-    except OSError:
-        return 0.0
-
 
-def _key(spark: SparkSession, root: str, what: str) -> tuple:
-    return (id(spark), spark.sparkContext.applicationId, root, what, _stamp(root, tables.JOB_RUNS))
+def _folder(spark: SparkSession, root: str) -> str:
+    """Where the tables derived from the present job table lie."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(tables.table_path(root, tables.JOB_RUNS))
+    files = path.getFileSystem(conf).listStatus(path)
+    state = [root, *sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in files)]
+    return f"{work_root(spark)}/curated/{hashlib.sha1(chr(10).join(state).encode()).hexdigest()[:16]}"
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """The curated job table of ``root``."""
-    key = _key(spark, root, "clean")
-    if key not in _BUILT:
-        _BUILT[key] = materialize(cleaning.clean_jobs(tables.job_runs(spark, root)))
-    return _BUILT[key]
+    folder = _folder(spark, root)
+    if not path_exists(spark, f"{folder}/jobs/_SUCCESS"):
+        runs = tables.job_runs(spark, root)
+        cleaning.clean_jobs(runs).write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/jobs")
+        counts = runs.agg(F.count("*").alias("loaded"), F.count_distinct("row_id").alias("distinct_rows")).crossJoin(
+            spark.read.parquet(f"{folder}/jobs").agg(F.count("*").alias("clean")))
+        counts.write.mode("overwrite").parquet(f"{folder}/row_counts")
+    return spark.read.parquet(f"{folder}/jobs")
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The full feature table of ``root``."""
-    key = _key(spark, root, "features")
-    if key not in _BUILT:
-        _BUILT[key] = materialize(features.build_features(clean_table(spark, root)))
-    return _BUILT[key]
+    """The full feature table of ``root``, laid out for lookups by job and time."""
+    folder = f"{_folder(spark, root)}/features"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        features.write_features(features.build_features(clean_table(spark, root)), folder)
+    return spark.read.parquet(folder)

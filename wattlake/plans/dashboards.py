@@ -122,15 +122,6 @@ VIEW_ROW_COUNTS_SQL = "\nUNION ALL ".join(
         ("weekly_energy_delta", reporting.WEEKLY_ENERGY_DELTA_SQL)))
 
 
-def export_energy_summary_csv(summary: DataFrame, path: str) -> None:
-    """Write the energy summary as one CSV file with a header row.
-
-    The summary is an aggregate bounded by sites x categories x sources x
-    months, so a single output partition is small.
-    """
-    summary.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
 def export_curated(clean: DataFrame, path: str) -> None:
     """Write the curated table as ZSTD Parquet with year and month number columns."""
     (clean.withColumn("year", F.year("date")).withColumn("month_num", F.month("date"))
@@ -169,6 +160,6 @@ def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
         report.append((name, int(rows), round(time.perf_counter() - start, 3)))
     start = time.perf_counter()
     export_curated(clean_table(spark, root), f"{out}/curated")
-    export_energy_summary_csv(analysis.export_energy_summary(spark, root), f"{out}/summary_csv")
+    analysis.export_energy_summary(spark, root)
     report.append(("exports", 2, round(time.perf_counter() - start, 3)))
     return spark.createDataFrame(report, "stage string, rows bigint, seconds double")

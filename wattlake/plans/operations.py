@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import health
+from wattlake.session import work_root
 from wattlake.sources import tables
+from wattlake.sources.ingest import read_batches, write_batch
 
 AS_OF_SQL = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
 
@@ -60,8 +65,14 @@ FROM file_lineage GROUP BY ALL
 
 
 def lineage_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Lineage rows seeded from the last week of ingestion cycles."""
-    return health.lineage_from_log(tables.ingest_cycles(spark, root))
+    """Seed the lineage table from the last week of ingestion cycles, each cycle once; all seeded rows."""
+    path = f"{work_root(spark)}/lineage/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
+    rows = health.lineage_from_log(tables.ingest_cycles(spark, root))
+    seeded = read_batches(spark, path)
+    fresh = rows if seeded is None else rows.join(seeded.select("cycle_id"), "cycle_id", "left_anti").select(rows.columns)
+    if seeded is None or not fresh.isEmpty():
+        write_batch(fresh, path, uuid.uuid4().hex)
+    return read_batches(spark, path).select(rows.columns)
 
 
 LINEAGE_FROM_LOG_SQL = f"""

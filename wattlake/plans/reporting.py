@@ -533,3 +533,78 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY pipeline_id, job_name, date, site ORDER BY row_id) AS rn
   FROM job_runs) WHERE rn = 1
 """
+
+
+def co2_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """CO2 equivalent of each site's recent energy."""
+    return views.co2_by_site(_valid_jobs(spark, root))
+
+
+CO2_BY_SITE_SQL = STORED_JOBS_CTE + """
+SELECT site, sum(total_energy_j) AS total_j, round(sum(total_energy_j) * 0.000233, 4) AS co2_g
+FROM valid WHERE date > TIMESTAMP '2026-07-01' - INTERVAL 30 DAY GROUP BY site
+"""
+
+
+def filtered_energy_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Energy overview of the ML and HPC jobs at two sites."""
+    return views.filtered_overview(_valid_jobs(spark, root), sites=("aurora", "cedar"), categories=("ML", "HPC"))
+
+
+FILTERED_ENERGY_OVERVIEW_SQL = STORED_JOBS_CTE + """
+, chosen AS (SELECT * FROM valid WHERE date > TIMESTAMP '2026-07-01' - INTERVAL 30 DAY
+  AND site IN ('aurora', 'cedar') AND category IN ('ML', 'HPC')),
+labelled AS (
+  SELECT 'total' AS section, 'all' AS label, total_energy_j FROM chosen
+  UNION ALL SELECT 'day', strftime(date, '%Y-%m-%d'), total_energy_j FROM chosen
+  UNION ALL SELECT 'site', site, total_energy_j FROM chosen
+  UNION ALL SELECT 'category', category, total_energy_j FROM chosen
+  UNION ALL SELECT 'repo', repo_name, total_energy_j FROM chosen
+  UNION ALL SELECT 'job', job_name, total_energy_j FROM chosen)
+SELECT section, label, sum(total_energy_j) AS total_j, avg(total_energy_j) AS avg_j, count(*) AS runs
+FROM labelled GROUP BY section, label
+"""
+
+
+def copied_job_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy of jobs that were copied to another site."""
+    return views.copied_job_energy(_valid_jobs(spark, root))
+
+
+COPIED_JOB_ENERGY_SQL = STORED_JOBS_CTE + """
+, keyed AS (SELECT * FROM valid WHERE pipeline_id <> ''),
+marked AS (SELECT a.pipeline_id, a.site, a.total_energy_j, EXISTS (
+  SELECT 1 FROM keyed b WHERE b.pipeline_id = a.pipeline_id AND b.row_id < a.row_id AND b.site <> a.site
+    AND b.job_name IS NOT DISTINCT FROM a.job_name AND b.date = a.date AND b.duration_s = a.duration_s
+    AND b.total_energy_j = a.total_energy_j AND b.cpu_j = a.cpu_j AND b.ram_j = a.ram_j AND b.sd_j = a.sd_j
+    AND b.nic_j = a.nic_j AND b.gpu_j = a.gpu_j) AS copied FROM keyed a)
+SELECT pipeline_id, site, count(*) AS jobs, count(*) FILTER (copied) AS copied_jobs,
+  sum(total_energy_j) FILTER (copied) AS copied_j
+FROM marked GROUP BY pipeline_id, site HAVING count(*) FILTER (copied) > 0
+"""
+
+
+def pipeline_energy_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Commit history with each run's jobs at its own site."""
+    return commits.pipeline_energy_by_site(_valid_pipelines(spark, root), _valid_jobs(spark, root))
+
+
+PIPELINE_ENERGY_BY_SITE_SQL = COMMIT_HISTORY_SQL.replace(
+    "SELECT pipeline_id, count(*) AS job_count", "SELECT pipeline_id, site, count(*) AS job_count").replace(
+    "GROUP BY pipeline_id)", "GROUP BY pipeline_id, site)").replace(
+    "ON r.pipeline_id = p.pipeline_id", "ON r.pipeline_id = p.pipeline_id AND r.site = p.site")
+
+
+def reconcile_run_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Measured energy of pipeline runs against the sum of their jobs."""
+    return commits.reconcile_run_energy(_valid_pipelines(spark, root), _valid_jobs(spark, root))
+
+
+RECONCILE_RUN_ENERGY_SQL = COMMIT_HISTORY_SQL.partition(", per AS (")[0] + """
+, measured AS (SELECT pipeline_id, site, total_pipeline_energy_j AS run_j FROM valid_runs WHERE pipeline_id <> ''),
+sums AS (SELECT pipeline_id, site, sum(total_energy_j) AS jobs_j, count(*) AS n FROM valid
+  WHERE pipeline_id <> '' GROUP BY pipeline_id, site)
+SELECT pipeline_id, site, run_j, jobs_j, coalesce(n, 0) AS job_count, 100 * jobs_j / run_j AS covered_pct,
+  CASE WHEN n IS NULL THEN 'run_only' WHEN run_j IS NULL THEN 'jobs_only' ELSE 'both' END AS status
+FROM measured FULL JOIN sums USING (pipeline_id, site)
+"""

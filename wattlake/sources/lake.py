@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.sources.ingest import batch_folder, read_batches, site_arch, write_batch
-from wattlake.sources.landing import file_kind, parse_landed_files
+from wattlake.sources.landing import PARSED_COLUMNS, file_kind, parse_landed_files
 
+PARTITIONS = ("kind", "site", "year", "month")
+# What a conversion reports; the lake itself keeps every parsed column.
 LAKE_COLUMNS = ("file_id", "line", "kind", "site", "arch", "source_file", "date", "pipeline_id",
                 "job_name", "component", "total_energy_j", "total_pipeline_energy_j", "year", "month")
-PARTITIONS = ("kind", "site", "year", "month")
+STORED_COLUMNS = (*LAKE_COLUMNS, *[c for c in PARSED_COLUMNS if c not in LAKE_COLUMNS])
 
 
 def file_versions(landing: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def lake_rows(landing: DataFrame, sites: DataFrame, chosen: DataFrame) -> DataFr
     paths = picked.select(F.col("file_id").alias("_fid"), F.col("path").alias("source_file"))
     rows = parsed.join(paths, parsed["file_id"] == paths["_fid"]).drop("_fid")
     return (rows.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-                .select(*LAKE_COLUMNS))
+                .select(*STORED_COLUMNS))
 
 
 def convert_files_to_lake(landing: DataFrame, sites: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -70,6 +72,8 @@ def run_conversion(landing: DataFrame, sites: DataFrame, lake_root: str,
     batch_id = batch_id or uuid.uuid4().hex
     manifest = read_batches(spark, f"{lake_root}/manifest", but=batch_id)
     chosen = files_to_convert(landing, manifest)
+    if manifest is not None and chosen.isEmpty():
+        return lake_rows(landing, sites, chosen)
     rows = lake_rows(landing, sites, chosen)
     write_lake(rows, lake_root, batch_id)
     write_batch(chosen.withColumn("converted_at", F.current_timestamp()), f"{lake_root}/manifest", batch_id)
@@ -77,6 +81,13 @@ def run_conversion(landing: DataFrame, sites: DataFrame, lake_root: str,
 
 
 def read_lake(spark, lake_root: str, kind: str | None = None) -> DataFrame:
-    """All lake rows (or one kind), with partition columns recovered."""
-    df = spark.read.parquet(f"{lake_root}/data")
+    """All lake rows (or one kind).
+
+    The types of the partition columns are given, so a site named ``007`` stays text.
+    """
+    path = f"{lake_root}/data"
+    found = spark.read.parquet(path)
+    types = {"kind": "string", "site": "string", "year": "int", "month": "int", "batch": "string"}
+    schema = ", ".join(f"`{f.name}` {types.get(f.name, f.dataType.simpleString())}" for f in found.schema)
+    df = spark.read.schema(schema).parquet(path)
     return df.where(F.col("kind") == kind) if kind else df
