@@ -11,15 +11,15 @@ def test_decisions_take_effect(spark, tmp_path):
     texts = ["\n".join(words(20) for _ in range(5)) for _ in range(300)]
     item = words(30)
     junk = " ".join(w + "###" for w in words(60).split())
-    near = texts[1].replace("e", "a", 1)
-    texts += [junk] * 3 + [texts[0], near, texts[2] + "\n" + item, None, ""]
+    single = words(40)
+    texts += [single, single + "x", *[junk] * 3, texts[0], texts[2] + "\n" + item, None, ""]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in rows} == set(range(300))
-    assert sum(r.n_tokens for r in rows) == 300 * 100
+    assert {r.doc_id for r in rows} == set(range(301))
+    assert sum(r.n_tokens for r in rows) == 300 * 100 + 40
 
 
 def test_stages_return_the_columns_of_documents(spark, tmp_path):
