@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
-from wattlake.llm.words import int64_lists, mix, shingle_sets, stored
+from wattlake.llm.words import int64_lists, mix, scratch, shingle_sets, stored
 
 _RANGES = 32
 
@@ -250,13 +250,15 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80, universe
     are ignored.  An empty table gives no rows.  ``universe`` (one shingle in
     how many is counted in the first pass) affects only the speed.
     """
-    universe = universe or max(1, min(5, 50 // max(1, 100 - percent)))
+    universe = universe or max(1, min(5, 60 // max(1, 100 - percent)))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marks = stored(texts.mapInArrow(_fingerprints(size, universe),
-                                    "doc_id long, n long, key1 long, key2 long, sampled array<long>"))
+    marks, delete_marks = scratch(texts.mapInArrow(
+        _fingerprints(size, universe), "doc_id long, n long, key1 long, key2 long, sampled array<long>"))
     keys = ["n", "key1", "key2"]
     classes = marks.where("n > 0").groupBy(*keys).agg(F.min("doc_id").alias("doc_id"), F.first("sampled").alias("sampled"))
-    classes = stored(classes)
+    classes, delete_classes = scratch(classes)
+    marks, nodes = stored(marks.drop("sampled")), stored(classes.select(*keys, F.col("doc_id").alias("node")))
+    delete_marks()
 
     tokens = classes.select("doc_id", F.explode("sampled").alias("token"))
     common = tokens.groupBy("token").count().where("count > 1")
@@ -266,9 +268,10 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80, universe
     candidates = (classes.select("doc_id", "n", F.size("sampled").alias("counted")).join(shared, "doc_id", "left")
                   .where(F.col("counted") - F.coalesce(F.size("shared"), F.lit(0)) <= misses)
                   .select("doc_id", F.col("shared.token").alias("shared")))
-    sets = stored(texts.join(candidates, "doc_id").select("doc_id", "text", "shared").mapInArrow(
+    sets, delete_sets = scratch(texts.join(candidates, "doc_id").select("doc_id", "text", "shared").mapInArrow(
         _prefixes(size, universe, percent),
         "doc_id long, n long, shingles array<long>, spread array<long>, prefix array<long>, places array<long>"))
+    delete_classes()
 
     entries = sets.select("doc_id", F.explode(F.arrays_zip("prefix", "places")).alias("e")).select(
         "doc_id", F.col("e.prefix").alias("token"), F.col("e.places").alias("place"))
@@ -287,9 +290,10 @@ def linked_documents(docs: DataFrame, size: int = 5, percent: int = 80, universe
         F.min("component").alias("x"), F.max("component").alias("y"), F.min("home").alias("all_home")
     ).where("x < y and not all_home").select("token")
     more = stored(_compared(labelled.join(open_tokens, "token"), sets, percent, block_rows, True))
+    delete_sets()
     groups = connected_components(links.union(more))
 
-    members = marks.join(classes.select(*keys, F.col("doc_id").alias("node")), keys, "left")
+    members = marks.join(nodes, keys, "left")
     return (members.join(groups, "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "doc_id").alias("component_id")))

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.words import mix, stored
+from wattlake.llm.words import mix, scratch, stored
 
 
 def _lines(text: bytes | None) -> list[bytes]:
@@ -117,10 +117,12 @@ def remove_repeated_passages(docs: DataFrame, layouts: int = 4, every: int = 2,
         clashes = lines.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
         if clashes.isEmpty():
             break
-    chunks = stored(texts.mapInArrow(_chunks(seed, layouts, every, min_words),
-                                     "doc_id long, start long, end long, chunk binary"))
+    chunks, delete_chunks = scratch(texts.mapInArrow(_chunks(seed, layouts, every, min_words),
+                                                     "doc_id long, start long, end long, chunk binary"))
     repeated = (chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
                 .where("n > 1").select("chunk", "first"))
     spans = (chunks.join(repeated, "chunk").where(F.struct("doc_id", "start") != F.col("first"))
              .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    spans = stored(spans)
+    delete_chunks()
     return texts.join(spans, "doc_id", "left").mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long")

@@ -7,6 +7,7 @@ helpers work on UTF-8 bytes, where those separators and A-Z are single bytes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -149,12 +150,25 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the shared checkpoint folder and read it back.
+def scratch(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """Write ``df`` as a table in the shared checkpoint folder; returns the table and a call that deletes it.
 
     Cuts the lineage, so a lost executor costs only the tasks it ran, and
     later steps read just the columns that they need.
     """
+    context = df.sparkSession.sparkContext
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark deletes shuffle files once the driver has collected their owners; they may be as large as the texts.
+    context._jvm.System.gc()
+
+    def delete() -> None:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return df.sparkSession.read.schema(df.schema).parquet(path), delete
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """A table like that of ``scratch`` that stays, for results that are read later."""
+    return scratch(df)[0]
