@@ -131,8 +131,8 @@ def license_paragraphs(docs: DataFrame, notices: Mapping[str, Sequence[str]] = N
                        false_rate: float = 0.001, min_likeness: float = 0.5) -> DataFrame:
     """Paragraphs that state a licence: doc_id, paragraph, family, probability, likeness.
 
-    A paragraph is a line, counted from 0.  Up to ``max_ordinary`` documents,
-    chosen by a hash, each give the start of their first line as an ordinary paragraph; three
+    A paragraph is a line, counted from 0.  About ``max_ordinary`` documents at
+    most, chosen by a hash of their id, each give the start of their first line as an ordinary paragraph; three
     quarters train the classifier, the rest set the limit that at most
     ``false_rate`` of them would pass.  A finding needs ``likeness`` to a notice of
     its family: the share of runs of three words in common.
@@ -142,10 +142,12 @@ def license_paragraphs(docs: DataFrame, notices: Mapping[str, Sequence[str]] = N
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     # A paragraph with a notice in it is no example of an ordinary one.
-    sample = (docs.select(F.element_at(F.split("text", "\n"), 1).alias("p")).where("p rlike '[^ \\\\t-\\\\r]'")
-              .select(F.substring("p", 1, 2000).alias("p")).orderBy(F.xxhash64("p"), "p").limit(max_ordinary))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count()))) < max_ordinary
+    sample = (docs.where(chosen).select(F.element_at(F.split("text", "\n"), 1).alias("p"))
+              .where("p rlike '[^ \\\\t-\\\\r]'").select(F.substring("p", 1, 2000).alias("p")))
     templates = Templates(notices)
-    ordinary = [r.p for r in sample.collect()]
+    ordinary = sorted(r.p for r in sample.collect())
+    random.Random(2).shuffle(ordinary)
     runs = shingle_sets(pa.array(ordinary, pa.string()), 3)
     ordinary = [p for p, own in zip(ordinary, runs) if not np.isin(own, templates.all).any()]
     held_out, ordinary = ordinary[::4], [p for i, p in enumerate(ordinary) if i % 4] or ["", "one two"]
