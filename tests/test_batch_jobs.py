@@ -6,11 +6,17 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import data_root
 from wattlake.plans import analysis, curation, ingestion, operations
 from wattlake.session import work_root
 from wattlake.sources import ingest, landing, tables
 
 
+@pytest.fixture(scope="module")
+def root():
+    return data_root("sf0.001")
+
+
 @pytest.fixture
 def work(spark, tmp_path):
     spark.conf.set("wattlake.work.dir", str(tmp_path))
