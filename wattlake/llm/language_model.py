@@ -147,7 +147,7 @@ def _scores(tokens: int, types: int, weights: np.ndarray):
     return run
 
 
-def text_scores(docs: DataFrame, held_out: int = 1, weighting: int = 0, block_bytes: int = 16_000_000) -> DataFrame:
+def text_scores(docs: DataFrame, held_out: int = 1, weighting: int = 0, block_bytes: int = 4_000_000) -> DataFrame:
     """Log10 probability of every text.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
