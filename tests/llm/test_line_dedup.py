@@ -28,14 +28,33 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert len(got) == len(rows)
     for d in [*range(11), *range(30, 40), 20, 100, 101, 102, 103]:
         assert got[d].text == dict((r[0], r[1]) for r in rows)[d] and got[d].n_removed == 0
-    for d in range(11, 20):  # all but lines at the edges of the copied passage
-        left = got[d].text.split("\n")
-        assert [x for x in left if x in own[d]] == own[d]
-        assert len([x for x in left if x in passage]) <= 3
+    for d in range(11, 20):
+        assert got[d].text.split("\n") == own[d]
     for d in range(21, 30):
         assert got[d].text.split("\n") == own[d]
-    assert got[104].text.count("\n") <= 1 and got[104].n_lines == 7
-    assert got[105].n_lines == 50_000
+    assert got[104].text == "" and got[104].n_lines == 7
+    assert got[105].n_lines == 50_000 and got[105].n_removed == 0
+
+
+def test_short_passages_go_up_to_their_edges(spark):
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for k in range(60):
+        passage = [line(rng) for _ in range(2 + k % 4)]
+        if k % 3 == 0:
+            passage.insert(1, "")
+        for d in (k, 100 + k):
+            own = [line(rng) for _ in range(6)]
+            rows.append((d, "\n".join(own[:3] + passage + own[3:])))
+            expected[d] = rows[-1][1] if d == k else "\n".join(own)
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+
+
+def test_a_line_repeated_on_end(spark):
+    rows = [(1, "a b\na b\na b\nc"), (2, "d\na b\na b\na b\na b\ne"), (3, "f\n\nf\n\nf\n\nf")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "d\ne", 3: rows[2][1]}
 
 
 def test_empty_table(spark):

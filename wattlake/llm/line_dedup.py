@@ -2,10 +2,11 @@
 
 Each text is cut into chunks of lines where a rolling hash of two neighbouring
 lines says so.  A cut depends only on the lines beside it, so an inserted line
-shifts no other cut and a copied passage is cut alike everywhere.  Several
-independent layouts are cut, because the first and last lines of a passage
-often fall into a chunk with their surroundings; a line goes if any layout
-finds it in a repeated chunk.
+shifts no other cut and a copied passage is cut alike everywhere.  The first
+and last lines of a passage often fall into a chunk with their surroundings,
+and a short passage may lie in no chunk of its own.  So several independent
+layouts are cut, and every two neighbouring lines with words are a chunk too;
+a line goes if any of these chunks is repeated.
 
 Chunks are compared by the hashes of their lines.  Before that, the lines of
 the whole corpus are compared byte by byte: should two different lines have
@@ -56,6 +57,26 @@ def cuts(hashes: np.ndarray, long_line: np.ndarray, layout: int, every: int) ->
     return np.concatenate([[0], np.flatnonzero(cut) + 1, [len(hashes)]])
 
 
+def neighbours(hashes: np.ndarray, has_words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Every two neighbouring lines with words, and the blank lines between them: start, end, end of what is compared.
+
+    Where one line follows itself on end, its pairs overlap; they are one entry
+    that ends with the last of them and is compared by the first.
+    """
+    filled = np.flatnonzero(has_words).tolist()
+    start = end = compared = 0
+    last = b""
+    for a, b in zip(filled, filled[1:]):
+        pair = hashes[a:b + 1].tobytes()
+        if pair != last:
+            if last:
+                yield start, end, compared
+            start, compared, last = a, b + 1, pair
+        end = b + 1
+    if last:
+        yield start, end, compared
+
+
 def _chunks(seed: int, layouts: int, every: int, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,12 +89,13 @@ def _chunks(seed: int, layouts: int, every: int, min_words: int):
                     words = np.array([len(line.split()) for line in lines])
                     filled = np.concatenate([[0], np.cumsum(words > 0)])
                     is_long = words >= min_words
-                    found = set()
+                    found = set(neighbours(hashes, words > 0))
                     for layout in range(layouts):
                         starts = cuts(hashes, is_long, layout, every)
                         use = (filled[starts[1:]] - filled[starts[:-1]] > 1) | is_long[starts[:-1]]
-                        found.update(zip(starts[:-1][use].tolist(), starts[1:][use].tolist()))
-                    rows += [(doc, start, end, hashes[start:end].tobytes()) for start, end in found]
+                        ends = starts[1:][use].tolist()
+                        found.update(zip(starts[:-1][use].tolist(), ends, ends))
+                    rows += [(doc, start, end, hashes[start:compared].tobytes()) for start, end, compared in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4,
                                                     (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -100,14 +122,14 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, layouts: int = 4, every: int = 2, min_words: int = 50) -> DataFrame:
     """Texts without passages that an earlier document, or the same one, has already: doc_id, text, n_lines, n_removed.
 
-    A passage is a chunk of two or more lines with words, or one line of at
+    A passage is two or more neighbouring lines with words, or one line of at
     least ``min_words`` words.  Of each passage the first occurrence by doc_id
     and line stays.  ``every`` is the mean number of lines between cuts and
     ``layouts`` the number of independent ways to cut.
 
     A null text stays null and an empty one empty; a text that consists of
     repeated passages only becomes empty.  A single short line that a text repeats
-    on end is cut everywhere or nowhere, and is no passage by itself.  Rows with the same doc_id and text
+    on end is no passage by itself.  Rows with the same doc_id and text
     count as one document.  Columns other than ``doc_id`` and ``text`` are
     ignored.  An empty table gives no rows.
     """
