@@ -38,6 +38,18 @@ def test_learnt_combinations(verdicts):
     assert verdicts[301].verdict == "allow" and verdicts[301].confidence >= 0.8
 
 
+def test_tokens_far_along_the_url_count(spark):
+    deep = "/".join(f"d{k}" for k in range(30))
+    urls = [f"http://h{i}.net/{i}/b/c/d/promo/{i}" for i in range(50)]
+    urls += [f"http://h{i}.example.net/en/{deep}/{i}?a{i}=1&b{i}=1&c{i}=1&safe=1" for i in range(50)]
+    expected = {"http://x.org/a/b1/c1/promo/1": "block", "http://x.org/a/b1/c1/e?p=1&q=1&r=1&safe=2": "allow",
+                "http://x.org/a/b1/c1/d29/1": "allow", "http://x.org/a/b1/c1/1": "block"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *expected])), "page_id long, url string")
+    got = {r.page_id: r for r in judge_urls(pages, RULES, default="block").collect()}
+    assert {u: got[100 + k].verdict for k, u in enumerate(expected)} == expected
+    assert [got[100 + k].confidence for k in range(4)] == [1.0, 1.0, 1.0, None]
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages, RULES).collect()] == ["allow"]

@@ -35,11 +35,11 @@ def _listed(host: Column, path: Column, rules: Mapping[str, str]) -> tuple[Colum
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """What a URL is made of: scheme, last host labels, first folders, query fields."""
-    labels = F.slice(F.reverse(F.split(host, "\\.")), 1, 4)
-    folders = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, 3)
+    """What a URL is made of: scheme, host labels counted from the last, folders, query fields."""
+    labels = F.reverse(F.split(host, "\\."))
+    folders = F.filter(F.split(path, "/"), lambda x: x != "")
     query = F.regexp_extract(F.coalesce(url, F.lit("")), "\\?([^#]*)", 1)
-    fields = F.slice(F.filter(F.split(query, "&"), lambda x: x != ""), 1, 3)
+    fields = F.filter(F.split(query, "&"), lambda x: x != "")
     return F.array_distinct(F.concat(
         F.array(F.concat(F.lit("scheme:"), F.substring_index(F.coalesce(url, F.lit("")), "://", 1))),
         F.transform(labels, lambda x, i: F.concat(F.lit("host"), i, F.lit(":"), x)),
@@ -47,6 +47,21 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
         F.transform(fields, lambda x: F.concat(F.lit("field:"), F.substring_index(x, "=", 1)))))
 
 
+def token_groups(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Tokens with enough support, those that occur on just the same pages in one group: token, group.
+
+    The tokens of a group are interchangeable in a rule, and a rule gains
+    nothing from a second one.  So mining groups finds the same rules, but a
+    long URL pattern that many pages share does not multiply into all
+    combinations of its parts.
+    """
+    least = labelled.count() * min_support
+    pages = labelled.groupBy("tokens").agg(F.count("*").alias("n")).select(
+        "n", F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"), F.explode("tokens").alias("token"))
+    return (pages.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+            .where(F.col("n") >= least).select("token", F.xxhash64("n", "a", "b").cast("string").alias("group")))
+
+
 def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that predict a verdict: rule_id, tokens, decision, confidence, support.
 
@@ -93,11 +108,15 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], min_support: float =
     if labelled.isEmpty():
         found = open_pages.select("key", F.lit(None).cast("string").alias("decision"), F.lit(None).cast("double").alias("confidence"))
     else:
-        mined = mined_rules(labelled, min_support, min_confidence)
-        # Inverted index: a rule is found under each of its tokens, and fits if all of them are there.
+        groups = stored(token_groups(labelled, min_support))
+        baskets = (labelled.select("verdict", F.monotonically_increasing_id().alias("row"), F.explode("tokens").alias("token"))
+                   .join(groups, "token", "left").groupBy("row", "verdict").agg(F.collect_set("group").alias("tokens")))
+        mined = mined_rules(stored(baskets), min_support, min_confidence)
+        # Inverted index: a rule is found under each of its token groups, and fits if all of them are there.
         index = mined.select("rule_id", "decision", "confidence", "support", F.size("tokens").alias("size"),
-                             F.explode("tokens").alias("token"))
-        hits = (open_pages.select("key", F.explode("tokens").alias("token")).join(index, "token")
+                             F.explode("tokens").alias("group"))
+        hits = (open_pages.select("key", F.explode("tokens").alias("token")).join(groups, "token")
+                .select("key", "group").distinct().join(index, "group")
                 .groupBy("key", "rule_id").agg(F.count("*").alias("hits"), F.first("size").alias("size"),
                                                F.first(F.struct("confidence", "support", "decision")).alias("found"))
                 .where("hits = size"))
