@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.llm.decontamination import benchmark_matches
 from wattlake.llm.jaccard_join import linked_documents
 from wattlake.llm.language_model import text_scores
+from wattlake.llm.lexical_search import rank_documents
 from wattlake.llm.license_scan import license_paragraphs
 from wattlake.llm.line_dedup import remove_repeated_passages
 from wattlake.llm.packing import packed_sequences
@@ -67,3 +68,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under a model of the corpus."""
     return text_scores(read_documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their terms."""
+    return rank_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
