@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.llm.decontamination import benchmark_matches
+from wattlake.llm.html_text import main_text
 from wattlake.llm.jaccard_join import linked_documents
 from wattlake.llm.language_model import text_scores
 from wattlake.llm.lexical_search import rank_documents
@@ -73,3 +74,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by their terms."""
     return rank_documents(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text(read_documents(spark, folder, "pages"))
