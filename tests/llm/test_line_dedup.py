@@ -60,3 +60,14 @@ def test_a_line_repeated_on_end(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(docs).collect() == []
+
+
+def test_one_id_with_several_texts(spark):
+    rng = random.Random(6)
+    passage, own = [line(rng) for _ in range(4)], [[line(rng) for _ in range(5)] for _ in range(4)]
+    rows = [(1, "\n".join(passage)), (7, "\n".join(own[0] + passage)), (7, "\n".join(own[1])), (None, "\n".join(own[2])),
+            (None, "\n".join(own[3] + passage))]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, r.text) for r in got)
+    # The first occurrence stays; a null id comes first.
+    assert kept == sorted([(1, ""), (7, "\n".join(own[0])), (7, rows[2][1]), (0, rows[3][1]), (0, rows[4][1])])
