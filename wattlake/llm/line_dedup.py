@@ -83,7 +83,7 @@ def _chunks(seed: int, layouts: int, every: int, min_words: int):
             for begin in range(0, batch.num_rows, 1000):
                 rows = []
                 part = batch.slice(begin, 1000)
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                for doc, version, text in zip(*(c.to_pylist() for c in part.columns)):
                     lines = _lines(text)
                     hashes = _hashes(lines, seed)
                     words = np.array([len(line.split()) for line in lines])
@@ -95,11 +95,10 @@ def _chunks(seed: int, layouts: int, every: int, min_words: int):
                         use = (filled[starts[1:]] - filled[starts[:-1]] > 1) | is_long[starts[:-1]]
                         ends = starts[1:][use].tolist()
                         found.update(zip(starts[:-1][use].tolist(), ends, ends))
-                    rows += [(doc, start, end, hashes[start:compared].tobytes()) for start, end, compared in found]
+                    rows += [(doc, version, start, end, hashes[start:compared].tobytes()) for start, end, compared in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4,
-                                                    (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["doc_id", "start", "end", "chunk"])
+                    [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, (*[pa.int64()] * 4, pa.binary()))],
+                    ["doc_id", "version", "start", "end", "chunk"])
     return run
 
 
@@ -130,21 +129,25 @@ def remove_repeated_passages(docs: DataFrame, layouts: int = 4, every: int = 2,
     A null text stays null and an empty one empty; a text that consists of
     repeated passages only becomes empty.  A single short line that a text repeats
     on end is no passage by itself.  Rows with the same doc_id and text
-    count as one document.  Columns other than ``doc_id`` and ``text`` are
+    count as one document; an id with several texts is as many documents, and so is a null one.  Columns other than ``doc_id`` and ``text`` are
     ignored.  An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"),
+                        F.col("text").cast("binary").alias("text"))
     for seed in count():
         lines = texts.select("text").mapInArrow(_hashed_lines(seed), "hash long, line binary")
         clashes = lines.groupBy("hash").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
         if clashes.isEmpty():
             break
     chunks, delete_chunks = scratch(texts.mapInArrow(_chunks(seed, layouts, every, min_words),
-                                                     "doc_id long, start long, end long, chunk binary"))
-    repeated = (chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
-                .where("n > 1").select("chunk", "first"))
-    spans = (chunks.join(repeated, "chunk").where(F.struct("doc_id", "start") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+                                                     "doc_id long, version long, start long, end long, chunk binary"))
+    place = F.struct("doc_id", "version", "start")
+    repeated = chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("chunk", "first")
+    spans = (chunks.join(repeated, "chunk").where(~place.eqNullSafe(F.col("first")))
+             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     spans = stored(spans)
     delete_chunks()
-    return texts.join(spans, "doc_id", "left").mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long")
+    # The spans grow with the corpus, so they are never broadcast.
+    spans = spans.withColumnsRenamed({"doc_id": "id", "version": "of"}).hint("merge")
+    found = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
+    return found.select("doc_id", "text", "spans").mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long")
