@@ -146,12 +146,14 @@ def marked_text(html: str) -> str:
 def labelled_pages(pages: DataFrame, sample: int = 200, longest: int = 50_000, made: int = 800) -> list[tuple[str, str]]:
     """Pages with their main text to learn from, as (html, main text).
 
-    These are ``sample`` pages of at most ``longest`` characters, chosen by a hash: those that
+    These are ``sample`` different pages of at most ``longest`` characters, chosen by a hash: those that
     mark their article, as they are, and ``made`` further pages that set their text in other layouts.
     Where no page marks an article, only the latter.
     """
-    rows = (pages.select(F.col("html").cast("string").alias("html")).where(F.length("html").between(1, longest))
-            .orderBy(F.xxhash64("html"), "html").limit(sample).collect())
+    rows = pages.select(F.col("html").cast("string").alias("html")).where(F.length("html").between(1, longest))
+    hashes = rows.select(F.xxhash64("html").alias("hash")).distinct().orderBy("hash").limit(sample)
+    last = hashes.agg(F.max("hash")).first()[0]
+    rows = rows.where(F.xxhash64("html") <= F.lit(last)).distinct().orderBy("html").collect()
     marked = [(r.html, text) for r in rows if (text := marked_text(r.html))]
     texts = [text for _, main in marked for text in main.split("\n\n")]
     texts = texts or [b.text for r in rows for b in page_blocks(r.html) if not b.linked]
