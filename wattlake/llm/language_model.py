@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.toxicity import fold
-from wattlake.llm.words import int64_lists, mix, scratch, stored, word_hashes
+from wattlake.llm.words import free_shuffles, int64_lists, mix, scratch, stored, word_hashes
 
 _END = np.uint64(0x5D588B656C078964)  # stands for the end of a text, and comes before its first word
 _STEPS = 4  # cells of the held-out table for each doubling of a ratio
@@ -237,6 +237,7 @@ def text_scores(docs: DataFrame, held_out: int = 1, weighting: int = 0, block_by
     # The table of cells is as large as its ranges of levels allow, whatever the number of documents.
     rows = cells.groupBy("class", "pair", "word").agg(F.sum("n").alias("n")).orderBy("class", "pair", "word").collect()
     weights = mixture_weights(np.array(rows, np.int64).reshape(-1, 4))
+    free_shuffles(docs.sparkSession)
     scores = stored(with_totals(blocks, totals, "totals", _scores(size.tokens, size.types, weights, held_out),
                                 "doc_id long, n_tokens long, n_known long, base_score double, score double"))
     delete_blocks()

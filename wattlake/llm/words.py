@@ -150,6 +150,14 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished queries, which may be as large as the texts.
+
+    It does so once the driver's memory is cleared of the queries that own them.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def scratch(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """Write ``df`` as a table in the shared checkpoint folder; returns the table and a call that deletes it.
 
@@ -159,8 +167,7 @@ def scratch(df: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     context = df.sparkSession.sparkContext
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    # Spark deletes shuffle files once the driver has collected their owners; they may be as large as the texts.
-    context._jvm.System.gc()
+    free_shuffles(df.sparkSession)
 
     def delete() -> None:
         folder = context._jvm.org.apache.hadoop.fs.Path(path)
