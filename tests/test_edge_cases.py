@@ -226,3 +226,32 @@ def test_winsorize_nulls_negatives_and_caps(spark):
     assert got[100] is None
     assert got[101] == 0.0
     assert max(v for v in got if v is not None) == pytest.approx(cap)
+
+
+def test_capped_histograms(spark):
+    rng = np.random.default_rng(8)
+    values = {"a": rng.exponential(3, 500), "b": np.full(7, 2.0)}
+    df = spark.createDataFrame([(g, float(v)) for g, own in values.items() for v in own] + [("c", None)], "g string, v double")
+    got = stats.capped_histograms(df, ["g"], 0.95, 30).collect()
+    for g, own in values.items():
+        capped = np.minimum(own, np.quantile(own, 0.95))
+        counts, edges = np.histogram(capped, 30)
+        rows = sorted((r for r in got if r.g == g), key=lambda r: r.bin)
+        assert [r["count"] for r in rows] == counts.tolist()
+        assert [r.bin_start for r in rows] == pytest.approx(edges[:-1]) and [r.bin_end for r in rows] == pytest.approx(edges[1:])
+    assert {r.g for r in got} == {"a", "b"}
+
+
+def test_point_in_time_across_slices(spark):
+    rng = np.random.default_rng(9)
+    start = dt.datetime(2026, 1, 1)
+    feats = [(k, f"j{k % 3}", start + dt.timedelta(minutes=int(rng.integers(0, 300_000)))) for k in range(400)]
+    feats += [(1000 + k, *feats[k][1:]) for k in range(5)]
+    reqs = [(k, f"j{k % 4}", (feats[k][2] if k % 5 == 0 else start + dt.timedelta(minutes=int(rng.integers(0, 300_000))))) for k in range(200)]
+    f = spark.createDataFrame(feats, "row_id long, job_name string, date timestamp")
+    r = spark.createDataFrame(reqs + [(999, None, start)], "request_id long, job_name string, requested_at timestamp")
+    got = {x.request_id: x.row_id for x in point_in_time(r, f, served=("row_id",)).collect()}
+    for request, job, at in reqs:
+        known = [(d, i) for i, j, d in feats if j == job and at - dt.timedelta(days=90) < d <= at]
+        assert got[request] == (max(known)[1] if known else None)
+    assert len(got) == 201 and got[999] is None

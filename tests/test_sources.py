@@ -132,6 +132,63 @@ def test_lake_converts_each_version_once(spark, landed):
     assert {(r.year, r.month) for r in rows.collect()} == {(2026, 4), (None, None)}
 
 
+def test_interrupted_conversion_leaves_no_copies(spark, landed, monkeypatch):
+    sites = spark.createDataFrame([("site_a", "aarch64")], "site string, arch string")
+    root = tempfile.mkdtemp(prefix="wattlake-test-lake-")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the snapshot")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake, "commit_snapshot", stop)
+        with pytest.raises(RuntimeError):
+            lake.run_conversion(landed, sites, root)
+    rows = lake.run_conversion(landed, sites, root).count()
+    assert lake.read_lake(spark, root).count() == rows == lake.convert_files_to_lake(landed, sites).count() > 0
+    stale = lake.snapshot(spark, root) | {"number": 0}
+    with pytest.raises(RuntimeError):
+        lake.commit_snapshot(spark, root, stale, [])
+
+
+def test_compaction_keeps_the_latest_content_of_each_file(spark):
+    head = "date,pipeline_id,job_name,total_energy_j\n"
+    line = lambda k: f"2026-04-0{k}_10:00:00,{k},build,{k}.5\n"
+    old, new = head + line(1) + line(2), head + line(3)
+    path = lambda site: f"raw/{site}/master_energy_database.csv"
+    files = [(1, path("007"), old), (2, path("A"), old), (3, path("a"), new), (4, path("007"), new), (5, path("A"), new),
+             (6, path("A"), old), (7, path("b"), old), (8, path("b"), "")]
+    landed = spark.createDataFrame(files, "file_id long, path string, content string")
+    sites = spark.createDataFrame([("A", "aarch64")], "site string, arch string")
+    root, target = (tempfile.mkdtemp(prefix="wattlake-test-lake-") for _ in range(2))
+    for most in (3, 8):
+        lake.run_conversion(landed.where(F.col("file_id") <= most), sites, root)
+    before = lake.read_lake(spark, root).count()
+    for _ in range(2):
+        rows = lake.compact_lake(landed, root, target)
+        assert sorted((r.site, r.file_id, r.line, r.pipeline_id, r.arch) for r in rows.collect()) == [
+            ("007", 4, 1, "3", "x86_64"), ("A", 2, 1, "1", "aarch64"), ("A", 2, 2, "2", "aarch64"), ("a", 3, 1, "3", "x86_64")]
+    assert lake.snapshot(spark, target)["number"] == 1 and lake.read_lake(spark, root).count() == before
+    counts = {(r.site, r.month): (r.rows, r.source_files) for r in lake.partition_counts(lake.read_lake(spark, root)).collect()}
+    assert counts == {("007", 4): (3, 1), ("A", 4): (3, 1), ("a", 4): (1, 1), ("b", 4): (2, 1)}
+
+
+def test_curated_lake_jobs(spark, root):
+    rows = ingestion.curate_lake_jobs(spark, root)
+    got = rows.collect()
+    assert rows.columns[:3] == ["file_id", "line", "date"] and len(got) > 0
+    assert len({(r.pipeline_id, r.job_name, r.date, r.site) for r in got}) == len(got)
+    compact = {(r.file_id, r.line): r for r in ingestion.compact_lake(spark, root).where("kind = 'master'").collect()}
+    assert all(r.date and 0 <= r.total_energy_j < 1_000_000 and compact[r.file_id, r.line].job_name == r.job_name for r in got)
+
+
+def test_stream_reads_a_table_folder_given_as_a_uri(spark, odd_root):
+    runs = tables.job_runs(spark, odd_root)
+    src, state = (tempfile.mkdtemp(prefix="wattlake-test-") for _ in range(2))
+    runs.repartition(3).write.parquet(f"{src}/job_runs.parquet")
+    got = jobs.stream_daily_energy(spark, f"file://{src}/job_runs.parquet", runs.schema, state)
+    assert got.count() == reporting.daily_energy_by_site(spark, odd_root).count()
+
+
 def test_daily_energy_stream_survives_restart(spark, odd_root):
     runs = tables.job_runs(spark, odd_root)
     src = tempfile.mkdtemp(prefix="wattlake-test-src-")

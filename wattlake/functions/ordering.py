@@ -4,12 +4,12 @@ A window partitioned by a group key puts a whole group into one task, which
 fails when one job or repository holds a large share of all rows.  The
 helpers here avoid that:
 
-* ``prefix_sums`` range-partitions rows on (group, order).  Range
-  partitioning samples the keys, so a hot group is spread over many
-  partitions.  Inside each partition a window over (partition id, group)
-  gives local running sums, and a tiny table of per-segment totals gives
-  each segment its offset.  No task ever holds more than one range
-  partition.
+* ``prefix_sums`` cuts the few groups that hold more than their share of all
+  rows into ranges of the order column.  The bounds come from a quantile sketch,
+  which Spark merges from sketches of its partitions, so a row's range is a plain
+  expression on its key: nothing has to be sorted or stored to fix it.  A window
+  over (group, range) gives local running sums, and a small table of range
+  totals gives each range its offset.
 * ``grouped_quantiles`` first counts rows per (group, value), which map-side
   combines repeated values, then finds the values at the interpolation ranks
   with the prefix sums and a plain grouped aggregation.
@@ -22,77 +22,73 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.session import materialize
+from wattlake.functions.joins import null_safe_join
 
 DEFAULT_CHUNK_ROWS = 1_000_000
+MAX_RANGES = 256  # ranges that one group is cut into at most
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
+def range_bounds(df: DataFrame, group_cols: Sequence[str], order_col: str, num_ranges: int) -> DataFrame | None:
+    """Bounds of the ranges of every group that holds more than one ``num_ranges``-th of all rows, or None.
 
-
-def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    There are fewer than ``num_ranges`` such groups, each with as many bounds, so the driver may hold them.
+    """
+    rows = df.select(*group_cols, order_col)
+    sketch = F.percentile_approx(order_col, [k / num_ranges for k in range(1, num_ranges)], 20 * num_ranges).alias("_bounds")
+    if group_cols:
+        counts = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+        total = F.broadcast(counts.agg(F.sum("_rows").alias("_total")))
+        hot = counts.crossJoin(total).where(F.col("_rows") * num_ranges > F.col("_total")).select(*group_cols)
+        found = hot.collect()
+        if not found:
+            return None
+        hot = df.sparkSession.createDataFrame(found, hot.schema)
+        rows = null_safe_join(rows, F.broadcast(hot), group_cols)
+    bounds = rows.groupBy(*group_cols).agg(sketch)
+    return df.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
 
 
 def prefix_sums(
     df: DataFrame,
     group_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
+    order_cols: Sequence[str],
     weights: Mapping[str, Column],
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add, for each weight, the sum of that weight over earlier rows.
 
     Rows are ordered within each group (nulls in a group key form one group)
-    by ``order_cols``, which must give a total order.  The result for a row
-    excludes the row itself.
+    by ``order_cols``, which must give a total order; large groups are cut by the first
+    of them, a number, date or timestamp.  The result for a row excludes the row itself.
+
+    ``df`` is read again for the sizes of its groups, but only its group and order columns.
     """
-    group_cols = list(group_cols)
-    order = _cols(order_cols)
-    n = _num_partitions(df, num_partitions)
-    gkey = F.struct(*[F.col(c) for c in group_cols]) if group_cols else F.lit(0)
-    weight_names = list(weights)
-    staged = df.withColumn("_g", gkey)
-    for name in weight_names:
-        staged = staged.withColumn(f"_w_{name}", weights[name])
-    # The range bounds are sampled, so the partitioned rows are written once;
-    # both branches below must see the same partition of every row.
-    # The input is kept while the range bounds are sampled and the rows shuffled.
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = materialize(staged.repartitionByRange(n, F.col("_g"), *order)
-                         .withColumn("_pid", F.spark_partition_id()))
-    staged.unpersist()
-    local = Window.partitionBy("_pid", "_g").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    for name in weight_names:
-        ranged = ranged.withColumn(
-            f"_l_{name}", F.coalesce(F.sum(f"_w_{name}").over(local), F.lit(0)))
-    segments = ranged.groupBy("_pid", "_g").agg(
-        *[F.sum(f"_w_{name}").alias(f"_s_{name}") for name in weight_names])
-    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select(
-        F.col("_pid").alias("_opid"), F.col("_g").alias("_og"),
-        *[F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0)).alias(f"_o_{name}")
-          for name in weight_names])
-    joined = ranged.join(offsets, (ranged["_pid"] == offsets["_opid"])
-                         & ranged["_g"].eqNullSafe(offsets["_og"]))
-    out = joined
-    for name in weight_names:
-        out = out.withColumn(name, F.col(f"_l_{name}") + F.col(f"_o_{name}"))
-    drop = ["_g", "_pid", "_opid", "_og"] + [f"_{p}_{name}" for name in weight_names
-                                             for p in ("w", "l", "o")]
-    return out.drop(*drop)
+    n = min(MAX_RANGES, max(2, num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    bounds = range_bounds(df, group_cols, order_cols[0], n)
+    staged = df.withColumns({f"_w_{name}": weight for name, weight in weights.items()})
+    keys = list(group_cols)
+    if bounds is not None:
+        joined = null_safe_join(staged, F.broadcast(bounds), keys, "left") if keys else staged.crossJoin(F.broadcast(bounds))
+        lower = F.size(F.filter("_bounds", lambda bound: bound < F.col(order_cols[0])))  # nulls come first
+        staged = joined.withColumn("_range", F.when(F.col("_bounds").isNotNull(), lower)).drop("_bounds")
+        keys.append("_range")
+    local = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {name: F.coalesce(F.sum(f"_w_{name}").over(local), F.lit(0)) for name in weights}
+    if bounds is None:
+        return staged.withColumns(sums).drop(*[f"_w_{name}" for name in weights])
+    ranges = staged.where(F.col("_range").isNotNull()).groupBy(*keys).agg(*[F.sum(f"_w_{name}").alias(f"_s_{name}") for name in weights])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.select(*keys, *[F.sum(f"_s_{name}").over(before).alias(f"_o_{name}") for name in weights])
+    summed = null_safe_join(staged.withColumns(sums), F.broadcast(offsets), keys, "left")
+    return (summed.withColumns({name: F.col(name) + F.coalesce(F.col(f"_o_{name}"), F.lit(0)) for name in weights})
+                  .drop("_range", *[f"_{p}_{name}" for name in weights for p in "wo"]))
 
 
 def with_position(df: DataFrame, group_cols: Sequence[str],
-                  order_cols: Sequence[str | Column], out: str = "_pos",
+                  order_cols: Sequence[str], out: str = "_pos",
                   num_partitions: int | None = None) -> DataFrame:
     """0-based position of each row within its group in the given order."""
     return prefix_sums(df, group_cols, order_cols, {out: F.lit(1).cast("long")},

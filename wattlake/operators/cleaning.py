@@ -39,18 +39,21 @@ CLEAN_COLUMNS = ("row_id", "date", "pipeline_id", "commit_id", "repo_name", "pro
 
 
 def winsorize(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[str] = ("job_name",),
-              q: float = CAP_QUANTILE) -> DataFrame:
+              q: float = CAP_QUANTILE, rows: DataFrame | None = None) -> DataFrame:
     """Per group, null the negatives and cap each column at its q-quantile.
 
     Nulls count as 0 first.  The caps of all columns are found in one pass
-    over a long (group, column, value) form.
+    over a long (group, column, value) form of ``df``.  They are applied to
+    ``rows``, the same rows with further columns, if given.
     """
     by = list(by)
-    base = df
-    for c in cols:
-        v = F.coalesce(F.col(c), F.lit(0.0))
-        base = base.withColumn(c, F.when(v < 0, F.lit(None).cast("double")).otherwise(v))
-    long = base.select(*by, F.explode(F.array(*[
+
+    def without_negatives(df: DataFrame) -> DataFrame:
+        value = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols}
+        return df.withColumns({c: F.when(v >= 0, v) for c, v in value.items()})
+
+    base = without_negatives(df if rows is None else rows)
+    long = without_negatives(df).select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), F.col(c).alias("_v")) for c in cols])).alias("_e")
     ).select(*by, "_e._col", "_e._v")
     caps = grouped_quantiles(long, by + ["_col"], "_v", {"_cap": q})
@@ -99,11 +102,12 @@ def repair_gaps(df: DataFrame, cols: Sequence[str] = ENERGY_COLS, by: Sequence[s
     leading gaps stay null.  Rows are positioned within the group and cut
     into chunks with 21 neighbour rows copied on each side, which covers
     every distance the rule looks at; inside a chunk, running windows in
-    both directions find the nearest known values.
+    both directions find the nearest known values.  Rows that have their place in the
+    group already, as ``_pos``, keep it.
     """
     by = list(by)
     reach = MAX_CARRY + 1
-    positioned = with_position(df, by, list(order))
+    positioned = df if "_pos" in df.columns else with_position(df, by, list(order))
     chunked = with_chunks(positioned, by, "_pos", before=reach, after=reach, chunk_rows=chunk_rows)
     part = Window.partitionBy(*by, "_chunk")
     up = part.orderBy(F.col("_pos").asc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +124,7 @@ def winsorize_job_energy(job_runs: DataFrame) -> DataFrame:
 
 def repair_energy_gaps(job_runs: DataFrame) -> DataFrame:
     rows = distinct_rows(job_runs).select("row_id", "job_name", *ENERGY_COLS)
-    return repair_gaps(winsorize(rows)).select("row_id", *ENERGY_COLS)
+    return repair_gaps(winsorize(rows, rows=with_position(rows, ["job_name"], ["row_id"]))).select("row_id", *ENERGY_COLS)
 
 
 def time_tags(df: DataFrame) -> DataFrame:
@@ -135,7 +139,8 @@ def clean_jobs(job_runs: DataFrame) -> DataFrame:
     """The curated job table: repaired, relabelled, de-duplicated, plausible."""
     rows = distinct_rows(job_runs).withColumn(
         "duration_s", F.coalesce(F.col("duration_s"), F.lit(0.0)))
-    repaired = repair_gaps(winsorize(rows))
+    # Places depend on the stored rows only, so they are found before energies are changed.
+    repaired = repair_gaps(winsorize(rows, rows=with_position(rows, ["job_name"], ["row_id"])))
     labelled = (repaired
                 .withColumn("category", labels.analysis_category(F.col("category"), F.col("repo_name")))
                 .withColumn("measurement_src", labels.measurement_src(F.col("measurement")))
@@ -146,6 +151,14 @@ def clean_jobs(job_runs: DataFrame) -> DataFrame:
     return time_tags(plausible).select(*CLEAN_COLUMNS)
 
 
+def clean_lake_jobs(rows: DataFrame) -> DataFrame:
+    """The curated job table of lake rows, which ``file_id`` and ``line`` tell apart and order."""
+    # Lines are 32-bit and files are numbered from 0, so both fit into one number for up to four billion files.
+    numbered = rows.withColumn("row_id", F.shiftleft(F.col("file_id"), 31) + F.col("line"))
+    clean = clean_jobs(numbered)
+    return clean.withColumns({"file_id": F.shiftright("row_id", 31), "line": F.col("row_id").bitwiseAND((1 << 31) - 1).cast("int")})
+
+
 def cleaning_audit(job_runs: DataFrame, clean: DataFrame) -> DataFrame:
     """Loaded, clean and rejected row counts, date range and sites."""
     loaded = job_runs.agg(F.count(F.lit(1)).alias("loaded"))

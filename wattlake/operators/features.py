@@ -28,6 +28,7 @@ ROLL_SIZES = (3, 7)
 LAGS = (1, 2)
 HEAVY_QUANTILE = 0.75
 TTL_DAYS = 90
+SLICE_SECONDS = 3600
 
 WINDOW_FEATURES = tuple(
     f"{c}_roll{n}_{s}" for c in ROLL_COLS for n in ROLL_SIZES for s in ("mean", "std")
@@ -45,8 +46,9 @@ SERVED_FEATURES = ("energy_per_second", "log_energy", "cpu_ram_ratio", "total_en
                    "category_code")
 
 BASE_COLUMNS = ("row_id", "date", "pipeline_id", "repo_name", "category", "site", "arch",
-                "measurement_src", "job_name", "trigger", "duration_s", "cpu_j", "ram_j", "sd_j",
-                "nic_j", "gpu_j", "total_energy_j", "hour")
+                "measurement_src", "job_name", "trigger", "duration_s", "total_energy_j", "cpu_j",
+                "ram_j", "sd_j", "nic_j", "gpu_j", "hour")
+FEATURE_COLUMNS = (*BASE_COLUMNS, *WINDOW_FEATURES, *ROW_FEATURES)
 
 
 def _sort_key(*cols: str) -> Column:
@@ -72,11 +74,14 @@ def dictionary(df: DataFrame, col: str, order: Column | None = None, out: str =
     return distinct.select(col, (F.row_number().over(w) - 1).cast("bigint").alias(out))
 
 
-def add_row_features(clean: DataFrame) -> DataFrame:
-    """Rates, transforms, flags, ratios, relative measures and label codes."""
+def add_row_features(clean: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Rates, transforms, flags, ratios, relative measures and label codes.
+
+    They are added to ``rows``, the same rows with further columns, if given.
+    """
     e = F.col(E)
     d = F.col("duration_s")
-    df = (clean
+    df = ((clean if rows is None else rows)
           .withColumn("energy_per_second", F.when(d > 0, e / d).otherwise(F.lit(0.0)))
           .withColumn("log_energy", F.log1p(e))
           .withColumn("sqrt_energy", F.sqrt(F.greatest(e, F.lit(0.0))))
@@ -158,8 +163,7 @@ def job_row_features(clean: DataFrame) -> DataFrame:
 def build_features(clean: DataFrame) -> DataFrame:
     """The full feature table: curated columns plus every window and row feature."""
     base = clean.select(*BASE_COLUMNS)
-    return add_window_features(add_row_features(base)).select(
-        *BASE_COLUMNS, *WINDOW_FEATURES, *ROW_FEATURES)
+    return add_row_features(base, add_window_features(base)).select(*FEATURE_COLUMNS)
 
 
 def write_features(features: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -174,39 +178,34 @@ def write_features(features: DataFrame, path: str, mode: str = "overwrite") -> N
 
 def point_in_time(requests: DataFrame, features: DataFrame, request_time: str = "requested_at",
                   key: str = "job_name", ttl_days: int = TTL_DAYS,
-                  served: Sequence[str] = SERVED_FEATURES,
-                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+                  served: Sequence[str] = SERVED_FEATURES, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """As-of join: for each request, the newest feature row at or before it within the TTL.
 
-    Requests and feature rows are merged into one timeline per key, feature
-    rows first on equal times.  The last feature row seen is carried
-    forward within fixed-size chunks of the timeline, and across chunks
-    through a small per-chunk summary, so no key is handled by one task.
+    Time is cut into slices.  A small index keeps the newest row of each (key, slice), so a
+    request finds what came before its own slice there; a key has at most one entry
+    for each slice, however many rows it has.  Only feature rows in the very slices of requests are
+    compared one by one.  The feature table is neither sorted nor stored anew.
     """
-    feat = features.select(
-        F.col(key).alias("_key"), F.col("date").alias("_t"), F.lit(0).alias("_kind"),
-        F.col("row_id").alias("_tie"), F.lit(None).cast("long").alias("_req"),
-        F.struct(F.col("date").alias("feature_date"), *[F.col(c) for c in served]).alias("_f"))
-    req = requests.select(
-        F.col(key).alias("_key"), F.col(request_time).alias("_t"), F.lit(1).alias("_kind"),
-        F.col("request_id").alias("_tie"), F.col("request_id").alias("_req"),
-        F.lit(None).cast(feat.schema["_f"].dataType).alias("_f"))
-    timeline = feat.unionByName(req)
-    positioned = with_position(timeline, ["_key"], ["_t", "_kind", "_tie"])
-    chunked = positioned.withColumn("_chunk", F.floor(F.col("_pos") / chunk_rows))
-    w = Window.partitionBy("_key", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    local = chunked.withColumn("_local", F.last("_f", ignorenulls=True).over(w))
-    summary = (chunked.where(F.col("_kind") == 0).groupBy("_key", "_chunk")
-                      .agg(F.max_by("_f", "_pos").alias("_chunk_last")))
-    chunks = chunked.select("_key", "_chunk").distinct()
-    before = Window.partitionBy("_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry_all = null_safe_join(chunks, summary, ["_key", "_chunk"], "left").select(
-        "_key", "_chunk", F.last("_chunk_last", ignorenulls=True).over(before).alias("_carry"))
-    reqs = local.where(F.col("_kind") == 1)
-    joined = null_safe_join(reqs, carry_all, ["_key", "_chunk"], "left")
-    chosen = F.coalesce(F.col("_local"), F.col("_carry"))
+    slot = lambda time: F.floor(F.unix_micros(time) / (slice_seconds * 1_000_000))
+    found = F.struct(F.col("date").alias("feature_date"), *[F.col(c) for c in served])
+    feat = features.select(F.col(key).alias("_key"), slot(F.col("date")).alias("_slice"), F.col("date").alias("_t"),
+                           F.col("row_id").alias("_tie"), found.alias("_f")).where("_key IS NOT NULL AND _t IS NOT NULL")
+    req = requests.select("request_id", F.col(key).alias("_key"), F.col(request_time).alias("_t"),
+                          slot(F.col(request_time)).alias("_slice"))
+    asked = req.select("_key", "_slice").distinct()
+    newest = feat.groupBy("_key", "_slice").agg(F.max_by("_f", F.struct("_t", "_tie")).alias("_f"))
+    entries = newest.unionByName(asked, allowMissingColumns=True).groupBy("_key", "_slice").agg(F.max("_f").alias("_f"))
+    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = entries.select("_key", "_slice", F.last("_f", ignorenulls=True).over(earlier).alias("_carried"))
+    # Rows and requests of one slice on one timeline, feature rows first on equal times.
+    same = feat.join(asked, ["_key", "_slice"], "left_semi").withColumn("_asks", F.lit(0))
+    timeline = same.unionByName(req.withColumn("_asks", F.lit(1)), allowMissingColumns=True)
+    until = Window.partitionBy("_key", "_slice").orderBy("_t", "_asks", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    local = timeline.withColumn("_local", F.last("_f", ignorenulls=True).over(until)).where("_asks = 1")
+    joined = null_safe_join(local, carried, ["_key", "_slice"], "left")
+    chosen = F.coalesce("_local", "_carried")
     fresh = chosen["feature_date"] > (F.col("_t") - F.make_dt_interval(F.lit(ttl_days)))
-    picked = joined.select(F.col("_req").alias("request_id"), F.when(fresh, chosen).alias("_c"))
+    picked = joined.select("request_id", F.when(fresh, chosen).alias("_c"))
     return picked.select("request_id", "_c.feature_date", *[F.col(f"_c.{c}").alias(c) for c in served])
 
 

@@ -19,7 +19,7 @@ from wattlake.session import path_exists, work_root
 from wattlake.sources import tables
 
 
-def _folder(spark: SparkSession, root: str) -> str:
+def state_folder(spark: SparkSession, root: str) -> str:
     """Where the tables derived from the present job table lie."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(tables.table_path(root, tables.JOB_RUNS))
@@ -28,21 +28,27 @@ def _folder(spark: SparkSession, root: str) -> str:
     return f"{work_root(spark)}/curated/{hashlib.sha1(chr(10).join(state).encode()).hexdigest()[:16]}"
 
 
+def write_curated(jobs: DataFrame, folder: str) -> None:
+    """Store a curated job table as ZSTD Parquet, with the year and month of each run as numbers."""
+    (jobs.withColumns({"year": F.year("date"), "month_number": F.month("date")})
+         .write.mode("overwrite").option("compression", "zstd").parquet(folder))
+
+
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
     """The curated job table of ``root``."""
-    folder = _folder(spark, root)
+    folder = state_folder(spark, root)
     if not path_exists(spark, f"{folder}/jobs/_SUCCESS"):
         runs = tables.job_runs(spark, root)
-        cleaning.clean_jobs(runs).write.mode("overwrite").option("compression", "zstd").parquet(f"{folder}/jobs")
+        write_curated(cleaning.clean_jobs(runs), f"{folder}/jobs")
         counts = runs.agg(F.count("*").alias("loaded"), F.count_distinct("row_id").alias("distinct_rows")).crossJoin(
-            spark.read.parquet(f"{folder}/jobs").agg(F.count("*").alias("clean")))
+            spark.read.parquet(f"{folder}/jobs").agg(F.count("*").alias("clean"))).withColumn("rejected", F.col("loaded") - F.col("clean"))
         counts.write.mode("overwrite").parquet(f"{folder}/row_counts")
-    return spark.read.parquet(f"{folder}/jobs")
+    return spark.read.parquet(f"{folder}/jobs").select(*cleaning.CLEAN_COLUMNS)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The full feature table of ``root``, laid out for lookups by job and time."""
-    folder = f"{_folder(spark, root)}/features"
+    folder = f"{state_folder(spark, root)}/features"
     if not path_exists(spark, f"{folder}/_SUCCESS"):
         features.write_features(features.build_features(clean_table(spark, root)), folder)
     return spark.read.parquet(folder)

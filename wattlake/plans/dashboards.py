@@ -8,7 +8,6 @@ lazy aggregates of the panels, unioned, so one action refreshes them all.
 
 from __future__ import annotations
 
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators import commits, health, stored, views
 from wattlake.plans import analysis, curation, modelling, operations, prediction, reporting, statistics
-from wattlake.plans.curated import clean_table, feature_table
-from wattlake.session import work_root
+from wattlake.plans.curated import clean_table, feature_table, state_folder, write_curated
 from wattlake.sources import tables
 
 
@@ -122,19 +120,13 @@ VIEW_ROW_COUNTS_SQL = "\nUNION ALL ".join(
         ("weekly_energy_delta", reporting.WEEKLY_ENERGY_DELTA_SQL)))
 
 
-def export_curated(clean: DataFrame, path: str) -> None:
-    """Write the curated table as ZSTD Parquet with year and month number columns."""
-    (clean.withColumn("year", F.year("date")).withColumn("month_num", F.month("date"))
-          .write.mode("overwrite").option("compression", "zstd").parquet(path))
-
-
 def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole analysis batch and report each stage's rows and seconds.
 
     Load and clean, audit, features, statistics, model, policies, drift
     check and exports; the exports go under the session's work folder.
     """
-    out = f"{work_root(spark)}/analysis/{os.path.basename(root.rstrip('/'))}"
+    out = f"{state_folder(spark, root)}/analysis"
     stages = [
         ("clean", lambda: clean_table(spark, root)),
         ("audit", lambda: curation.cleaning_audit(spark, root)),
@@ -159,7 +151,7 @@ def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
         rows = make().count()
         report.append((name, int(rows), round(time.perf_counter() - start, 3)))
     start = time.perf_counter()
-    export_curated(clean_table(spark, root), f"{out}/curated")
+    write_curated(clean_table(spark, root), f"{out}/curated")
     analysis.export_energy_summary(spark, root)
     report.append(("exports", 2, round(time.perf_counter() - start, 3)))
     return spark.createDataFrame(report, "stage string, rows bigint, seconds double")
