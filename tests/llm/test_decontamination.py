@@ -55,6 +55,14 @@ def test_finds_exactly_the_items_within_the_budget(spark):
         (0, 0, 15), (0, 15, 30), (1, 30, 45)]
 
 
+def test_short_items_match_as_whole_words(spark):
+    docs = [(0, "a b"), (1, "xa b a  B a b"), (2, "a bc"), (3, "ab"), (4, "a\nb c")]
+    items = spark.createDataFrame([(5, "A b"), (6, " ")], "item_id long, text string")
+    got = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.first_word, r.end_word) for r in got) == [
+        (0, 5, 0, 0, 2), (1, 5, 0, 2, 4), (1, 5, 0, 4, 6), (4, 5, 0, 0, 2)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")

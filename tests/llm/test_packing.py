@@ -18,6 +18,18 @@ def test_pack_uses_every_piece_once_and_wastes_little():
     assert sum(c for c, _ in sequences) <= 1.02 * lengths.sum()
 
 
+def test_each_piece_goes_where_it_leaves_the_least_room():
+    rng = random.Random(7)
+    for _ in range(200):
+        lengths = [rng.randint(1, 50) for _ in range(rng.randint(1, 40))]
+        bins = []
+        for length in sorted(lengths, reverse=True):
+            fitting = [b for b in bins if sum(b) + length <= 60]
+            max(fitting, key=sum).append(length) if fitting else bins.append([length])
+        found = pack(np.array(lengths), [60], float)
+        assert sorted(sum(b) for b in bins) == sorted(sum(lengths[i] for i in pieces) for _, pieces in found)
+
+
 def test_costly_long_sequences_are_avoided():
     sequences = pack(np.full(64, 100), [100, 400], lambda c: c * c)
     assert {c for c, _ in sequences} == {100}
@@ -43,3 +55,5 @@ def test_texts_come_back_whole(spark):
     assert all(size[s] <= capacity[s] for s in size)
     assert all(sorted(p) == list(range(len(p))) for p in places.values())
     assert packed_sequences(docs.limit(0)).collect() == []
+    twice = packed_sequences(spark.createDataFrame([(1, "w " * 90)] * 2, "doc_id long, text string").coalesce(1), (100,)).collect()
+    assert len({r.sequence_id for r in twice}) == 2 and len(twice) == 2

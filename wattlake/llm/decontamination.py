@@ -58,15 +58,23 @@ def closest(masks: dict[str, int], length: int, text: str, anchored: bool = Fals
 class Item:
     """One benchmark text with its pieces."""
 
-    def __init__(self, item_id: int, text: str, error_rate: float):
+    def __init__(self, item_id: int, text: str, error_rate: float, min_chars: int):
         self.item_id, self.length = item_id, len(text)
-        self.budget = int(len(text) * error_rate)
+        self.whole = len(text) < min_chars
+        self.budget = 0 if self.whole else int(len(text) * error_rate)
         self.forward, self.backward = letter_masks(text), letter_masks(text[::-1])
         bounds = [i * len(text) // (self.budget + 1) for i in range(self.budget + 2)]
         self.pieces = [(text[a:b], a) for a, b in zip(bounds, bounds[1:])]
 
     def matches(self, text: str, starts: list[int]) -> list[tuple[int, int, int]]:
         """Occurrences (start, end, edits) that do not overlap, near the given starts."""
+        if self.whole:
+            exact = []
+            for start in sorted(starts):
+                end = start + self.length
+                if text[start - 1:start] in ("", " ") and text[end:end + 1] in ("", " ") and (not exact or start >= exact[-1][1]):
+                    exact.append((start, end, 0))
+            return exact
         windows: list[list[int]] = []
         for start in sorted(starts):
             low, high = max(0, start - self.budget), start + self.length + self.budget
@@ -89,9 +97,9 @@ class Item:
         return sorted(found)
 
 
-def _search(items: list[tuple[int, str]], error_rate: float):
+def _search(items: list[tuple[int, str]], error_rate: float, min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Item(i, text, error_rate) for i, text in items]
+        known = [Item(i, text, error_rate, min_chars) for i, text in items]
         pieces = defaultdict(list)
         for item in known:
             for piece, offset in item.pieces:
@@ -126,8 +134,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     An item matches with up to ``error_rate`` edits per character, after both
     sides have A-Z in lower case and single spaces.  Occurrences of one item in
     one text do not overlap.  ``first_word`` counts from 0 and ``end_word`` is
-    exclusive.  Items of fewer than ``min_chars`` characters are too common in
-    ordinary text to prove anything and never match.
+    exclusive.  Items of fewer than ``min_chars`` characters match only as they are
+    and as whole words; their edits are 0.
 
     Null and empty texts, on either side, match nothing.  A repeated item or
     document gives rows of its own.  Other columns are ignored.  An empty table
@@ -135,17 +143,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
     characters, each of which passes over the documents once.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.length("text") >= min_chars)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL")
     schema = "doc_id long, item_id long, edits long, first_word long, end_word long"
     found, block, held = None, [], 0
 
     def searched(found: DataFrame | None) -> DataFrame:
-        more = texts.mapInArrow(_search(block, error_rate), schema)
+        more = texts.mapInArrow(_search(block, error_rate, min_chars), schema)
         return more if found is None else found.union(more)
 
     for row in items.toLocalIterator():
         text = normalized(row.text)
-        if len(text) >= min_chars:
+        if text:
             block.append((row.item_id, text))
             held += len(text)
         if held >= block_chars:

@@ -119,7 +119,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(docs: DataFrame, layouts: int = 4, every: int = 2, min_words: int = 50) -> DataFrame:
-    """Texts without passages that an earlier document, or the same one, has already: doc_id, text, n_lines, n_removed.
+    """Texts without passages that an earlier document, or the same one, has already: doc_id, version, text, n_lines, n_removed.
+
+    ``version`` is Spark's ``xxhash64`` of the text as it was.
 
     A passage is two or more neighbouring lines with words, or one line of at
     least ``min_words`` words.  Of each passage the first occurrence by doc_id
@@ -150,4 +152,5 @@ def remove_repeated_passages(docs: DataFrame, layouts: int = 4, every: int = 2,
     # The spans grow with the corpus, so they are never broadcast.
     spans = spans.withColumnsRenamed({"doc_id": "id", "version": "of"}).hint("merge")
     found = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
-    return found.select("doc_id", "text", "spans").mapInArrow(_without, "doc_id long, text string, n_lines long, n_removed long")
+    return found.select("doc_id", "version", "text", "spans").mapInArrow(
+        _without, "doc_id long, version long, text string, n_lines long, n_removed long")

@@ -1,9 +1,9 @@
 """Pack documents into training sequences of several permitted lengths.
 
-Each sequence starts with the longest piece left.  For every permitted length
-the rest is filled best-fit, always with the longest piece that still fits,
-and the length with the least cost for each token carried is opened.  At the
-end a sequence shrinks to the smallest permitted length that holds its pieces.
+Pieces are placed from the longest to the shortest, each into the open sequence that it
+leaves fullest.  Where none has room, a new one is opened, of the permitted length with the least cost
+for each token that it can carry.  At the end a sequence shrinks to the smallest
+permitted length that holds its pieces.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,47 +28,33 @@ def word_ends(text: bytes) -> np.ndarray:
 def pack(lengths: np.ndarray, capacities: Sequence[int], cost: Callable[[int], float]) -> list[tuple[int, list[int]]]:
     """Sequences as (capacity, indexes of their pieces); no piece is longer than the largest capacity."""
     capacities = sorted(capacities)
-    waiting: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]
-    for i in range(len(lengths) - 1, -1, -1):
-        waiting[lengths[i]].append(i)
-    left = [len(w) for w in waiting]
-    below = list(range(len(left)))  # lengths above below[n], up to n, have no pieces left
-
-    def longest(space: int) -> int:
-        at = space
-        while at and not left[at]:
-            at = min(below[at], at - 1)
-        below[space] = at
-        return at
-
-    def filled(first: int, capacity: int) -> tuple[int, list[tuple[int, int]]]:
-        chosen, space, limit = [(first, 1)], capacity - first, first
-        while length := longest(min(space, limit)):
-            if number := min(left[length] - (length == first), space // length):
-                chosen.append((length, number))
-                space -= number * length
-            limit = length - 1
-        return capacity - space, chosen
-
-    out = []
-    while first := longest(capacities[-1]):
-        options = []
-        for capacity in capacities:
-            if capacity >= first:
-                tokens, chosen = filled(first, capacity)
-                options.append((cost(capacity) / tokens, -capacity, tokens, chosen))
-        _, _, tokens, chosen = min(options)
-        pieces = []
-        for length, number in chosen:
-            left[length] -= number
-            pieces += [waiting[length].pop() for _ in range(number)]
-        out.append((next(c for c in capacities if c >= tokens), pieces))
-    return out
+    waiting = int(lengths.sum())
+    bins: list[list[int]] = []
+    room: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]  # open sequences by the room that they have left
+    rooms = 0  # bit n is set if some open sequence has room for exactly n more tokens
+    for piece in np.argsort(-lengths, kind="stable").tolist():
+        length = int(lengths[piece])
+        if fitting := rooms >> length:
+            space = length + (fitting & -fitting).bit_length() - 1
+            chosen = room[space].pop()
+            if not room[space]:
+                rooms ^= 1 << space
+        else:
+            # What the least costs for each token that it can carry, given all pieces still to come.
+            space = min((c for c in capacities if c >= length), key=lambda c: (cost(c) / min(c, waiting), -c))
+            chosen = len(bins)
+            bins.append([])
+        bins[chosen].append(piece)
+        waiting -= length
+        room[space - length].append(chosen)
+        rooms |= 1 << (space - length)
+    tokens = [int(lengths[pieces].sum()) for pieces in bins]
+    return [(next(c for c in capacities if c >= n), pieces) for n, pieces in zip(tokens, bins)]
 
 
 def _packed(capacities: Sequence[int], cost: Callable[[int], float], token_ends: Callable[[bytes], np.ndarray],
             block_bytes: int):
-    def block(docs: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+    def block(docs: list[tuple[int, bytes]], name: str) -> Iterator[pa.RecordBatch]:
         largest = max(capacities)
         pieces = []
         for doc, text in docs:
@@ -78,9 +65,8 @@ def _packed(capacities: Sequence[int], cost: Callable[[int], float], token_ends:
                 pieces.append((doc, first, last - first, text[start:int(ends[last - 1]) if last < len(ends) else None]))
         lengths = np.array([p[2] for p in pieces], np.int64)
         rows = []
-        for capacity, members in pack(lengths, capacities, cost):
-            name = f"{pieces[members[0]][0]}-{pieces[members[0]][1]}"
-            rows += [(name, capacity, place, *pieces[i]) for place, i in enumerate(members)]
+        for number, (capacity, members) in enumerate(pack(lengths, capacities, cost)):
+            rows += [(f"{name}-{number}", capacity, place, *pieces[i]) for place, i in enumerate(members)]
         for start in range(0, len(rows), 2000):
             columns = list(zip(*rows[start:start + 2000]))
             yield pa.RecordBatch.from_arrays(
@@ -89,15 +75,16 @@ def _packed(capacities: Sequence[int], cost: Callable[[int], float], token_ends:
                 ["sequence_id", "capacity", "place", "doc_id", "first_token", "n_tokens", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, blocks = [], 0, 0
+        task = TaskContext.get().partitionId()
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 held.append((doc, text.as_py() or b""))
                 size += len(held[-1][1])
                 if size >= block_bytes:
-                    yield from block(held)
-                    held, size = [], 0
-        yield from block(held)
+                    yield from block(held, f"{task}-{blocks}")
+                    held, size, blocks = [], 0, blocks + 1
+        yield from block(held, f"{task}-{blocks}")
     return run
 
 
@@ -107,7 +94,7 @@ def packed_sequences(docs: DataFrame, capacities: Sequence[int] = (512, 1024, 20
     """Every piece of text with its place in a training sequence.
 
     Columns: sequence_id, capacity, place, doc_id, first_token, n_tokens, text.
-    ``token_ends`` gives the byte at which each token of a text ends; by
+    Every sequence has an id of its own.  ``token_ends`` gives the byte at which each token of a text ends; by
     default a token is a word.  A document longer than the largest capacity is
     cut into pieces of that size and a rest.  The pieces of a document, in the
     order of ``first_token``, give its whole text again.  ``cost`` is what a
