@@ -17,18 +17,32 @@ from wattlake.llm.quality_rules import judge_documents
 from wattlake.llm.words import read_documents, stored
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").union(once.select(docs.columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    good = judge_documents(docs).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    """Drop documents that the quality rules reject, and repeated rows.
+
+    A row without doc_id cannot be told from others and stays, here and in the next stages.
+    """
+    bad = judge_documents(docs).where("NOT kept").select("doc_id")
+    return without_repeated_rows(docs).join(bad, "doc_id", "left_anti")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur in the corpus before; a document of which no word is left goes."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left_text"))
-    text = F.when(F.col("left_text").isNull(), F.col("text")).otherwise(F.col("left_text"))
-    rest = docs.join(cut, "doc_id", "left").where("left_text IS NULL OR left_text RLIKE '[^ \\\\t-\\\\r]'")
-    changed = {"text": text}
+    """Cut passages that occur in the corpus before.
+
+    A document of which less than a fifth of its characters is left goes as a whole: it repeats
+    others but for small edits, and those lines alone are no document.
+    """
+    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "version", F.col("text").alias("left_text"))
+    found = docs.withColumn("version", F.xxhash64(F.col("text").cast("binary"))).join(cut, ["doc_id", "version"], "left")
+    rest = found.where("left_text IS NULL OR left_text RLIKE '[^ \\\\t-\\\\r]' AND 5 * length(left_text) >= length(text)")
+    changed = {"text": F.coalesce("left_text", "text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(
             F.length("left_text").cast(docs.schema["n_chars"].dataType))
@@ -40,13 +54,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without any words are in no group and stay.
     """
-    first = linked_documents(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    copies = linked_documents(docs, size=5, percent=80).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
-    found = benchmark_matches(docs, read_documents(spark, sf_dir, "benchmark")).select("doc_id")
+    """Drop documents that hold an item of the benchmark table.
+
+    Items of fewer than 25 characters are too common in ordinary text to condemn a document.
+    """
+    items = read_documents(spark, sf_dir, "benchmark").where(F.length("text") >= 25)
+    found = benchmark_matches(docs, items).select("doc_id")
     return docs.join(found, "doc_id", "left_anti")
 
 
