@@ -153,10 +153,10 @@ def clean_jobs(job_runs: DataFrame) -> DataFrame:
 
 def clean_lake_jobs(rows: DataFrame) -> DataFrame:
     """The curated job table of lake rows, which ``file_id`` and ``line`` tell apart and order."""
-    # Lines are 32-bit and files are numbered from 0, so both fit into one number for up to four billion files.
-    numbered = rows.withColumn("row_id", F.shiftleft(F.col("file_id"), 31) + F.col("line"))
+    # A decimal holds any 64-bit file number and a 32-bit line together.
+    numbered = rows.withColumn("row_id", F.expr("cast(file_id AS decimal(20,0)) * 4294967296BD + line"))
     clean = clean_jobs(numbered)
-    return clean.withColumns({"file_id": F.shiftright("row_id", 31), "line": F.col("row_id").bitwiseAND((1 << 31) - 1).cast("int")})
+    return clean.withColumns({"file_id": F.expr("row_id div 4294967296BD"), "line": F.expr("cast(row_id % 4294967296BD AS int)")})
 
 
 def cleaning_audit(job_runs: DataFrame, clean: DataFrame) -> DataFrame:
