@@ -8,6 +8,7 @@ small shuffle partitions and splits skewed join partitions at run time.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark import StorageLevel
@@ -113,6 +114,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern with ``*``, on any storage that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
+def files_state(df: DataFrame) -> str | None:
+    """Digest of the names, sizes and times of the files that ``df`` reads; None if it reads none."""
+    sc = df.sparkSession.sparkContext
+    paths = [sc._jvm.org.apache.hadoop.fs.Path(name) for name in sorted(df.inputFiles())]
+    found = [path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path) for path in paths]
+    state = "\n".join(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found)
+    return hashlib.sha1(state.encode()).hexdigest()[:16] if found else None
+
+
 def work_root(spark: SparkSession) -> str:
     """Folder for durable job state: model store, manifests, stream checkpoints.
 
