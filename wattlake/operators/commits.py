@@ -9,11 +9,14 @@ alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions import labels
 from wattlake.functions.ordering import with_chunks, with_position
+from wattlake.operators.stored import COMPONENT_COLS, ENERGY_COLS
 from wattlake.operators.views import DEFAULT_REPO
 
 
@@ -57,24 +60,28 @@ def top_commits(pipelines: DataFrame, jobs: DataFrame, repo: str = DEFAULT_REPO,
                    .limit(k).drop("_date"))
 
 
-def commit_energy_delta(pipelines: DataFrame, joule_places: int = 3,
-                        pct_places: int = 2) -> DataFrame:
-    """Change in pipeline energy from the previous run on the same repo and branch.
+def with_previous_run(pipelines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every run after the first of its repository and branch: ``columns``, and those of the run before as struct ``prev``.
 
     Runs are positioned within (repo, branch) by the skew-safe ordering
     helper and the previous run is found in the same chunk, so a busy
     branch is never sorted in one task.
     """
     group = ["repo_name", "branch"]
-    cols = ["row_id", "commit_id", "repo_name", "branch", "date", "total_pipeline_energy_j"]
-    pos = with_position(pipelines.select(*cols), group, ["date", "row_id"])
+    needed = dict.fromkeys(["row_id", *group, "date", *columns])
+    pos = with_position(pipelines.select(*needed), group, ["date", "row_id"])
     chunked = with_chunks(pos, group, "_pos", before=1, after=0)
     w = Window.partitionBy(*group, "_chunk").orderBy("_pos")
-    prev = F.lag("total_pipeline_energy_j").over(w)
-    prev_pos = F.lag("_pos").over(w)
-    out = (chunked.withColumn("prev_j", prev).withColumn("_prev_pos", prev_pos)
-                  .where(F.col("_home") & (F.col("_prev_pos") == F.col("_pos") - 1)))
-    cur, pj = F.col("total_pipeline_energy_j"), F.col("prev_j")
+    prev = F.lag(F.struct("_pos", *columns)).over(w)
+    return (chunked.withColumn("prev", prev).where(F.col("_home") & (F.col("prev._pos") == F.col("_pos") - 1))
+                   .select(*columns, "prev"))
+
+
+def commit_energy_delta(pipelines: DataFrame, joule_places: int = 3,
+                        pct_places: int = 2) -> DataFrame:
+    """Change in pipeline energy from the previous run on the same repo and branch."""
+    out = with_previous_run(pipelines, ["row_id", "commit_id", "repo_name", "branch", "date", "total_pipeline_energy_j"])
+    cur, pj = F.col("total_pipeline_energy_j"), F.col("prev.total_pipeline_energy_j")
     return out.select(
         "row_id", "commit_id", "repo_name", "branch", "date",
         cur.alias("current_j"), pj.alias("prev_j"),
@@ -82,6 +89,36 @@ def commit_energy_delta(pipelines: DataFrame, joule_places: int = 3,
         F.round(F.try_divide((cur - pj) * 100.0, F.when(pj != 0, pj)), pct_places).alias("delta_pct"))
 
 
+def explain_commit_delta(pipelines: DataFrame, jobs: DataFrame, noise: float = 1e-6) -> DataFrame:
+    """What each job contributed to the energy change from one run to the next on a repository and branch.
+
+    A run has the jobs of its own site.  Where either run has none, its figures are
+    missing and the pair is left out.  Differences below ``noise`` count as 0.
+    """
+    sums = jobs.where("pipeline_id is not null").groupBy("pipeline_id", "site", "job_name").agg(
+        *[F.sum(c).alias(c) for c in ENERGY_COLS])
+    measured = sums.select("pipeline_id", "site", F.lit(True).alias("has_jobs")).distinct()
+    runs = pipelines.join(measured, ["pipeline_id", "site"], "left")
+    columns = ["row_id", "commit_id", "repo_name", "branch", "pipeline_id", "site", "has_jobs"]
+    pairs = with_previous_run(runs, columns).where("has_jobs AND prev.has_jobs")
+    # Each pair asks for the jobs of both runs; what they have in common meets again by pair and job.
+    sides = pairs.select("row_id", F.col("prev.row_id").alias("prev_row_id"), "commit_id", "repo_name", "branch", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), "pipeline_id", "site"),
+        F.struct(F.lit(-1).alias("sign"), F.col("prev.pipeline_id").alias("pipeline_id"), F.col("prev.site").alias("site")))).alias("side"))
+    found = sides.select("*", "side.*").drop("side").join(sums, ["pipeline_id", "site"])
+    energy = F.col("total_energy_j")
+
+    def delta(column: str) -> Column:
+        change = F.sum(F.col("sign") * F.col(column))
+        return F.when(F.abs(change) < noise, 0.0).otherwise(change)
+
+    ran = {1: F.count_if(F.col("sign") == 1) > 0, -1: F.count_if(F.col("sign") == -1) > 0}
+    return found.groupBy("row_id", "prev_row_id", "commit_id", "repo_name", "branch", "job_name").agg(
+        F.when(~ran[-1], "added").when(~ran[1], "removed").otherwise("kept").alias("change"),
+        F.sum(F.when(F.col("sign") == 1, energy)).alias("current_j"), F.sum(F.when(F.col("sign") == -1, energy)).alias("prev_j"),
+        delta("total_energy_j").alias("delta_j"), *[delta(c).alias(c.replace("_j", "_delta_j")) for c in COMPONENT_COLS])
+
+
 def recent_regressions(pipelines: DataFrame, repo: str = DEFAULT_REPO, k: int = 10) -> DataFrame:
     """The latest commit-to-commit changes of one repository, either sign."""
     deltas = commit_energy_delta(pipelines.where(F.col("repo_name") == repo), 2, 1)

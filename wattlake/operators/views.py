@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.joins import null_safe_join
+from wattlake.functions.validation import SUSPECT_MIN_DURATION_S
 
 # Grams of CO2 per joule used for the CO2 equivalent (839 g/kWh).
 CO2_G_PER_J = 0.000233
@@ -319,3 +320,26 @@ def copied_job_energy(jobs: DataFrame) -> DataFrame:
     return (marked.groupBy("pipeline_id", "site")
             .agg(F.count("*").alias("jobs"), F.count_if(copy).alias("copied_jobs"),
                  F.sum(F.when(copy, F.col("total_energy_j"))).alias("copied_j")).where("copied_jobs > 0"))
+
+
+def job_evolution_panels(stored: DataFrame, components: DataFrame) -> DataFrame:
+    """Figures of every repository and job per day, trigger, branch and component, and its suspect readings per day.
+
+    ``stored`` holds invalid rows too: a suspect reading may be one.
+    """
+    date, valid = F.to_date("date"), F.col("is_valid")
+    suspect = F.col("date").isNotNull() & (F.col("total_energy_j") == 0) & (F.col("duration_s") > SUSPECT_MIN_DURATION_S)
+
+    def place(section: str, day: Column | None = None, label: Column | None = None) -> Column:
+        return F.struct(F.lit(section).alias("section"), (F.lit(None) if day is None else day).cast("date").alias("day"),
+                        (F.lit(None) if label is None else label).cast("string").alias("label"))
+
+    places = F.array_compact(F.array(
+        F.when(valid, place("day", date)), F.when(valid, place("trigger", label=F.coalesce("trigger", F.lit("auto")))),
+        F.when(valid, place("branch", label=F.col("branch"))), F.when(suspect, place("suspect", date))))
+    figures = ["repo_name", "job_name", "total_energy_j", "duration_s"]
+    rows = stored.select(*figures, F.lit(None).cast("double").alias("avg_power_w"), F.explode(places).alias("place"))
+    parts = components.select(*figures, "avg_power_w", place("component", date, F.col("component")).alias("place"))
+    return (rows.unionByName(parts).select("*", "place.*").groupBy("repo_name", "job_name", "section", "day", "label")
+            .agg(F.count("*").alias("runs"), F.sum("total_energy_j").alias("total_j"), F.avg("total_energy_j").alias("avg_j"),
+                 F.avg("duration_s").alias("avg_duration_s"), F.avg("avg_power_w").alias("avg_power_w")))

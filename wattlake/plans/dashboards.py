@@ -1,21 +1,22 @@
 """Dashboard refreshes, view health counts and the whole analysis batch.
 
-A dashboard refresh computes every panel for one ``as_of`` time; the result
-has one row per panel with its row count, and each panel's rows can be had
-from ``overview_panels`` / ``commit_evolution_panels``.  The counts are
-lazy aggregates of the panels, unioned, so one action refreshes them all.
+A dashboard refresh computes every panel for one ``as_of`` time and stores
+their figures in place of those of the refresh before.
 """
 
 from __future__ import annotations
 
 import time
+from hashlib import sha1
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import commits, health, stored, views
+from wattlake.operators.panels import panel_figures
 from wattlake.plans import analysis, curation, modelling, operations, prediction, reporting, statistics
 from wattlake.plans.curated import clean_table, feature_table, state_folder, write_curated
+from wattlake.session import materialize, work_root
 from wattlake.sources import tables
 
 
@@ -27,14 +28,26 @@ def _counts(panels: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
-def overview_panels(spark: SparkSession, root: str, as_of=views.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Every panel of the energy overview dashboard."""
-    jobs = stored.valid_jobs(tables.job_runs(spark, root))
+def dashboard_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """The stored job rows, written once for all panels of a refresh."""
+    return materialize(stored.stored_jobs(tables.job_runs(spark, root)))
+
+
+def _refreshed(spark: SparkSession, root: str, name: str, panels: dict[str, DataFrame]) -> DataFrame:
+    """Store the figures of the panels and return them."""
+    folder = f"{work_root(spark)}/dashboards/{sha1(root.encode()).hexdigest()[:16]}/{name}"
+    panel_figures(panels).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def overview_panels(spark: SparkSession, root: str, runs: DataFrame, as_of=views.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Every panel of the energy overview dashboard, from the stored job rows ``runs`` and the other tables."""
+    jobs = runs.where("is_valid")
     comps = stored.valid_components(tables.component_runs(spark, root))
     pipes = stored.valid_pipelines(tables.pipeline_runs(spark, root))
     log = tables.ingest_cycles(spark, root)
     return {
-        "site_picker": views.dimension_values(stored.stored_jobs(tables.job_runs(spark, root))),
+        "site_picker": views.dimension_values(runs),
         "energy_kpis": views.energy_kpis(jobs, as_of),
         "ebpf_coverage": views.ebpf_coverage(jobs),
         "ingestion_success": health.ingestion_success(log, as_of),
@@ -55,19 +68,18 @@ def overview_panels(spark: SparkSession, root: str, as_of=views.DEFAULT_AS_OF) -
 
 
 def overview_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every overview panel; one row per panel with its row count."""
-    return _counts(overview_panels(spark, root), "panel")
+    """Refresh every panel of the overview and return its figures."""
+    return _refreshed(spark, root, "overview", overview_panels(spark, root, dashboard_jobs(spark, root)))
 
 
-def commit_evolution_panels(spark: SparkSession, root: str, repo: str = views.DEFAULT_REPO,
+def commit_evolution_panels(spark: SparkSession, root: str, runs: DataFrame, repo: str = views.DEFAULT_REPO,
                             as_of=views.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Every panel of the per-repository commit and job evolution dashboard."""
-    runs = tables.job_runs(spark, root)
-    jobs = stored.valid_jobs(runs)
+    jobs = runs.where("is_valid")
     pipes = stored.valid_pipelines(tables.pipeline_runs(spark, root))
     comps = stored.valid_components(tables.component_runs(spark, root))
     return {
-        "repo_and_job_pickers": views.dimension_values(stored.stored_jobs(runs), repo),
+        "repo_and_job_pickers": views.dimension_values(runs, repo),
         "commit_timeline": commits.commit_timeline(pipes, repo),
         "job_structure_evolution": views.job_structure_evolution(jobs.where(F.col("repo_name") == repo)),
         "job_daily_trend": views.job_daily_trend(jobs, repo, as_of),
@@ -76,13 +88,21 @@ def commit_evolution_panels(spark: SparkSession, root: str, repo: str = views.DE
         "component_power_trend": views.component_power_trend(comps, repo, as_of),
         "energy_by_trigger": views.energy_by_trigger(jobs, repo),
         "top_branches": views.top_branches(jobs, repo),
-        "zero_suspects_daily": views.zero_suspects_daily(stored.stored_jobs(runs), repo, as_of),
+        "zero_suspects_daily": views.zero_suspects_daily(runs, repo, as_of),
     }
 
 
 def commit_evolution_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every commit-evolution panel for one repository; row count per panel."""
-    return _counts(commit_evolution_panels(spark, root), "panel")
+    """Refresh every commit-evolution panel for one repository and return its figures."""
+    return _refreshed(spark, root, "commit_evolution", commit_evolution_panels(spark, root, dashboard_jobs(spark, root)))
+
+
+def dashboard_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh both dashboards at once, without the pickers and the site totals that the daily trend adds up to."""
+    runs = dashboard_jobs(spark, root)
+    panels = overview_panels(spark, root, runs) | commit_evolution_panels(spark, root, runs)
+    left_out = ("site_picker", "repo_and_job_pickers", "site_totals")
+    return _refreshed(spark, root, "both", {name: panel for name, panel in panels.items() if name not in left_out})
 
 
 VIEWS = {
@@ -121,10 +141,10 @@ VIEW_ROW_COUNTS_SQL = "\nUNION ALL ".join(
 
 
 def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole analysis batch and report each stage's rows and seconds.
+    """Run the whole analysis batch, store what each stage finds, and report its rows, seconds and folder.
 
     Load and clean, audit, features, statistics, model, policies, drift
-    check and exports; the exports go under the session's work folder.
+    check and exports; all of them go under the session's work folder.
     """
     out = f"{state_folder(spark, root)}/analysis"
     stages = [
@@ -148,10 +168,11 @@ def notebook_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     report = []
     for name, make in stages:
         start = time.perf_counter()
-        rows = make().count()
-        report.append((name, int(rows), round(time.perf_counter() - start, 3)))
+        make().write.mode("overwrite").parquet(f"{out}/{name}")
+        rows = spark.read.parquet(f"{out}/{name}").count()
+        report.append((name, int(rows), round(time.perf_counter() - start, 3), f"{out}/{name}"))
     start = time.perf_counter()
     write_curated(clean_table(spark, root), f"{out}/curated")
     analysis.export_energy_summary(spark, root)
-    report.append(("exports", 2, round(time.perf_counter() - start, 3)))
-    return spark.createDataFrame(report, "stage string, rows bigint, seconds double")
+    report.append(("exports", 2, round(time.perf_counter() - start, 3), f"{out}/curated"))
+    return spark.createDataFrame(report, "stage string, rows bigint, seconds double, folder string")
