@@ -2,7 +2,7 @@
 
 import random
 
-from wattlake.llm.license_scan import license_paragraphs
+from wattlake.llm.license_scan import license_paragraphs, unknown_limit
 
 
 def test_families_and_odd_rows(spark):
@@ -25,5 +25,11 @@ def test_families_and_odd_rows(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in license_paragraphs(docs).collect()} == expected
 
 
+def test_limit_counts_all_ordinary_paragraphs():
+    assert unknown_limit([0] * 10 + [1000], 0.001) == 0.5
+    assert unknown_limit([0, 0, 1, 0, 5, 0, 0, 0, 0, 0, 994], 0.001) == 0.2
+    assert unknown_limit([3] + [0] * 9 + [997], 0.001) == 0
+
+
 def test_empty_table(spark):
     assert license_paragraphs(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -32,6 +32,18 @@ def test_limits_rise_with_ordinary_strings():
     assert passing_limits({"mixed": [500] + [5] * 19}, 0.05) == {"mixed": 0.05}
 
 
+def test_a_lone_random_string_is_found():
+    rng = random.Random(10)
+    found = 0
+    for _ in range(1000):
+        p = randomness("".join(rng.choices(ENCODINGS["base62"], k=40)), ENCODINGS["base62"])
+        held = [0] * 20
+        held[min(19, int(20 * p))] = 1
+        found += p >= passing_limits({"base62": held}, 0.05)["base62"]
+    assert found >= 920
+    assert passing_limits({"one ordinary string": [1] + [0] * 19}, 0.05)["one ordinary string"] > 0
+
+
 def test_known_patterns_and_random_strings(spark):
     rng = random.Random(9)
     draw = lambda letters, n: "".join(rng.choices(letters, k=n))

@@ -2,8 +2,9 @@
 
 A logistic regression over hashed words and word pairs is trained on known
 notices, whole and in parts, against ordinary paragraphs of the corpus.  Its
-limit for "unknown" is set on paragraphs held out from training.  What it
-finds is confirmed by comparing the paragraph with the family's notices.
+limit for "unknown" is set on all paragraphs of the corpus that share nothing
+with a notice.  What it finds is confirmed by comparing the paragraph with the
+family's notices.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wattlake.llm.license_texts import NOTICES
-from wattlake.llm.words import mix, shingle_sets, word_hashes
+from wattlake.llm.words import mix, shingle_sets, stored, word_hashes
 
 _BUCKETS = 1 << 14
-UNKNOWN = "unknown"
+_RANGES = 500
+_SCAN_COLUMNS = ["doc_id", "paragraph", "family", "probability", "likeness", "ordinary"]
+_SCAN_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
 
 
 def hashed_terms(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,8 @@ def _margins(paragraphs: pa.Array, weights: np.ndarray, biases: np.ndarray) -> n
 
 
 def _scan(families: Sequence[str], notices: Mapping[str, Sequence[str]], weights: np.ndarray, biases: np.ndarray,
-          limit: float, min_likeness: float):
+          min_likeness: float):
+    """Paragraphs that look like a notice, and rows with only ``ordinary``: how many others are unknown with which probability."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates(notices)
         for batch in batches:
@@ -115,26 +119,39 @@ def _scan(families: Sequence[str], notices: Mapping[str, Sequence[str]], weights
                     where += [(doc, k) for k in range(len(own))]
                     paragraphs += own
                 found = _margins(pa.array(paragraphs, pa.binary()), weights, biases)
+                filled = np.array([bool(p.split()) for p in paragraphs], bool)
+                ordinary = np.zeros(_RANGES + 1, np.int64)
+                ordinary[_RANGES] = (filled & (found[:, 0] > 0.5)).sum()
                 rows = []
-                for i in np.flatnonzero(found[:, 0] <= limit).tolist():
+                for i in np.flatnonzero(filled & (found[:, 0] <= 0.5)).tolist():
                     best = int(found[i, 1:].argmax())
                     likeness = templates.likeness(families[best], paragraphs[i])
-                    if likeness >= min_likeness and paragraphs[i].split():
-                        rows.append((*where[i], families[best], float(1 - found[i, 0]), likeness))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                     ["doc_id", "paragraph", "family", "probability", "likeness"])
+                    if likeness >= min_likeness:
+                        rows.append((*where[i], families[best], float(1 - found[i, 0]), likeness, None))
+                    elif not np.isin(shingle_sets(pa.array([paragraphs[i]]), 3)[0], templates.all).any():
+                        ordinary[min(_RANGES - 1, int(2 * _RANGES * found[i, 0]))] += 1
+                rows.append((None, None, None, None, None, ordinary.tolist()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SCAN_TYPES)], _SCAN_COLUMNS)
     return run
 
 
+def unknown_limit(ordinary: Sequence[int], false_rate: float) -> float:
+    """The highest probability of "unknown" that at most ``false_rate`` of the ordinary paragraphs stay below.
+
+    ``ordinary``: their number in equal ranges of probability up to 0.5, and above it.
+    """
+    below = np.cumsum(ordinary[:-1]) <= false_rate * sum(ordinary)
+    return float(below.sum()) / 2 / len(below)  # the sums rise, so the ranges that qualify come first
+
+
 def license_paragraphs(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, max_ordinary: int = 10_000,
                        false_rate: float = 0.001, min_likeness: float = 0.5) -> DataFrame:
     """Paragraphs that state a licence: doc_id, paragraph, family, probability, likeness.
 
     A paragraph is a line, counted from 0.  About ``max_ordinary`` documents at
-    most, chosen by a hash of their id, each give the start of their first line as an ordinary paragraph; three
-    quarters train the classifier, the rest set the limit that at most
-    ``false_rate`` of them would pass.  A finding needs ``likeness`` to a notice of
+    most, chosen by a hash of their id, each give the start of their first line to
+    train the classifier as an ordinary paragraph.  Its limit is one that at most
+    ``false_rate`` of all ordinary paragraphs would pass.  A finding needs ``likeness`` to a notice of
     its family: the share of runs of three words in common.
 
     Null, empty and blank texts state nothing.  Repeated documents each give
@@ -150,14 +167,15 @@ def license_paragraphs(docs: DataFrame, notices: Mapping[str, Sequence[str]] = N
     random.Random(2).shuffle(ordinary)
     runs = shingle_sets(pa.array(ordinary, pa.string()), 3)
     ordinary = [p for p, own in zip(ordinary, runs) if not np.isin(own, templates.all).any()]
-    held_out, ordinary = ordinary[::4], [p for i, p in enumerate(ordinary) if i % 4] or ["", "one two"]
+    ordinary = ordinary or ["", "one two"]
     schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
     rows = docs.sparkSession.createDataFrame(_training_rows(ordinary, notices), schema)
     model = LogisticRegression(maxIter=30, regParam=1e-4, family="multinomial").fit(rows)
     weights, biases = model.coefficientMatrix.toArray().T.astype(np.float32), model.interceptVector.toArray()
-    limit = 0.5
-    if held_out:
-        unknown = _margins(pa.array(held_out, pa.string()), weights, biases)[:, 0]
-        limit = min(limit, float(np.quantile(unknown, false_rate, method="lower")))
-    return texts.mapInArrow(_scan(list(notices), dict(notices), weights, biases, limit, min_likeness),
-                            "doc_id long, paragraph long, family string, probability double, likeness double")
+    found = stored(texts.mapInArrow(_scan(list(notices), dict(notices), weights, biases, min_likeness),
+                                    "doc_id long, paragraph long, family string, probability double, likeness double, ordinary array<long>"))
+    counts = [0] * (_RANGES + 1)
+    for row in found.select(F.posexplode("ordinary")).groupBy("pos").agg(F.sum("col").alias("n")).collect():  # one row a range
+        counts[row.pos] = row.n
+    limit = unknown_limit(counts, false_rate)
+    return found.where(F.col("ordinary").isNull() & (1 - F.col("probability") <= limit)).drop("ordinary")

@@ -6,7 +6,8 @@ of runs above and below the middle, and correlation of neighbours.  Under
 randomness their combined p-value is uniform, while names and codes that people
 write pile up near zero.  So for each encoding and length, the excess at low
 p-values shows how many ordinary strings would pass, and a limit is set
-that keeps their share among the findings small.
+that keeps their share among the findings small.  Where few strings are alike,
+the limit rests on a prior, so a lone secret is found as surely as one of many.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 
+PRIOR_RANDOM = 2
+PRIOR_ORDINARY = 3
+
 # Encodings, the smallest alphabet first, in the order of their digits.
 ENCODINGS = {
     "hex": "0123456789abcdef",
@@ -130,10 +134,13 @@ def passing_limits(counts: dict[str, list[int]], false_share: float) -> dict[str
 
     ``counts``: candidates in each of equally wide ranges of p.  The upper half
     of the ranges shows how many are random; what lower ranges hold beyond that
-    number are ordinary strings.
+    number are ordinary strings.  Before any are counted, each stratum is taken to
+    hold ``PRIOR_RANDOM`` random strings in every range and ``PRIOR_ORDINARY`` ordinary ones in the lowest.
     """
     limits = {}
-    for stratum, held in counts.items():
+    for stratum, counted in counts.items():
+        held = [PRIOR_RANDOM + n for n in counted]
+        held[0] += PRIOR_ORDINARY
         ranges = len(held)
         level = sum(held[ranges // 2:]) / (ranges - ranges // 2)
         limit = 2.0  # nothing passes
@@ -157,6 +164,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05, ranges: int = 20) -
     in order; ``base_sha256`` is the digest of such a list of the first three
     kinds.  Random strings are those outside known patterns whose encoding and
     length let them pass with at most ``false_share`` ordinary ones among them.
+    Only strings of 20 characters or more with both letters and digits are tested: shorter ones
+    hold too little to tell, and words and numbers are seldom secrets.
 
     Null and empty texts have no findings.  Repeated rows each get the same
     result.  Other columns are ignored.  An empty table gives no rows.
