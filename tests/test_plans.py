@@ -3,7 +3,7 @@
 import re
 
 from wattlake.functions.ordering import grouped_quantiles
-from wattlake.operators import cleaning
+from wattlake.operators import cleaning, features
 from wattlake.operators.stats import ks_pvalue
 from wattlake.plans import reporting
 from wattlake.sources import tables
@@ -40,3 +40,10 @@ def test_quantiles_of_many_groups_are_read_from_a_table_of_known_size(spark):
     rows = [sorted((r.g, round(r.low, 6), round(r.mid, 6), str(r.high)) for r in df.collect()) for df in (got, want)]
     assert rows[0] == rows[1]
     assert "FileScan" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rolling_features_are_not_shuffled_again(spark, root, capsys):
+    runs = tables.job_runs(spark, root).withColumnRenamed("measurement", "measurement_src")
+    features.add_window_features(runs).explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert exchanges and not any("roll7_mean" in e for e in exchanges)
