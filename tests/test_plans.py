@@ -4,7 +4,7 @@ import re
 
 from wattlake.functions.ordering import grouped_quantiles
 from wattlake.operators import cleaning, features
-from wattlake.operators.stats import ks_pvalue
+from wattlake.operators.stats import box_stats, ks_pvalue
 from wattlake.plans import reporting
 from wattlake.sources import tables
 from pyspark.sql import functions as F
@@ -47,3 +47,9 @@ def test_rolling_features_are_not_shuffled_again(spark, root, capsys):
     features.add_window_features(runs).explain("formatted")
     exchanges = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert exchanges and not any("roll7_mean" in e for e in exchanges)
+
+
+def test_box_figures_are_broadcast_to_the_rows(spark, root):
+    runs = tables.job_runs(spark, root).withColumnRenamed("measurement", "measurement_src")
+    plan = box_stats(runs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
