@@ -215,6 +215,21 @@ def test_daily_energy_stream_survives_restart(spark, odd_root):
             assert a[k][1] == b[k][1] and a[k][0] == pytest.approx(b[k][0])
 
 
+def test_daily_energy_stream_counts_a_run_once_without_python(spark, odd_root, capsys):
+    runs = tables.job_runs(spark, odd_root)
+    src, state = (tempfile.mkdtemp(prefix="wattlake-test-") for _ in range(2))
+    one = runs.where("pipeline_id <> '' AND date IS NOT NULL").limit(1).drop("row_id", "total_energy_j", "duration_s")
+    for row_ids in ([7, 5], [3]):  # made up: the same run again, at last with an older number
+        versions = one.crossJoin(spark.createDataFrame([(i, float(i), 1.0) for i in row_ids], "row_id long, total_energy_j double, duration_s double"))
+        versions.select(*runs.columns).write.mode("append").parquet(src)
+        got = jobs.stream_daily_energy(spark, src, runs.schema, state).collect()
+        assert [(r.total_j, r.job_runs) for r in got] == [(5.0, 1)]
+    capsys.readouterr()
+    jobs.new_runs(spark.readStream.schema(runs.schema).parquet(src)).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_stream_ingest_equals_batch_ingest(spark, root):
     out = ingestion.stream_ingest_files(spark, root).select("file_id", "line").collect()
     batch = ingestion.ingest_job_files(spark, root).select("file_id", "line").collect()
