@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.ordering import grouped_quantiles, value_ranks, with_position
 from wattlake.operators import cleaning, model, policy, reports, stats, stored
-from wattlake.operators.features import point_in_time
+from wattlake.operators.features import point_in_time, write_features
 
 
 def _series(spark, values, job="build"):
@@ -255,3 +256,12 @@ def test_point_in_time_across_slices(spark):
         known = [(d, i) for i, j, d in feats if j == job and at - dt.timedelta(days=90) < d <= at]
         assert got[request] == (max(known)[1] if known else None)
     assert len(got) == 201 and got[999] is None
+
+
+def test_feature_table_is_sorted_where_its_rows_are(spark):
+    rows = spark.range(0, 40, 1, 2).selectExpr("id AS row_id", "cast(id % 4 AS string) AS job_name", "timestamp_seconds(1000 - id) AS date")
+    folder = tempfile.mkdtemp(prefix="wattlake-test-") + "/features"
+    write_features(rows, folder)
+    files = [spark.read.parquet(name).collect() for name in spark.read.parquet(folder).inputFiles()]
+    assert sorted(sorted(r.row_id for r in file) for file in files) == [list(range(20)), list(range(20, 40))]
+    assert all(file == sorted(file, key=lambda r: (r.job_name, r.date)) for file in files)
