@@ -17,6 +17,7 @@ from wattlake.operators.panels import panel_figures
 from wattlake.plans import analysis, curation, modelling, operations, prediction, reporting, statistics
 from wattlake.plans.curated import clean_table, feature_table, state_folder, write_curated
 from wattlake.session import materialize, work_root
+from wattlake.session import stored as stored_table
 from wattlake.sources import tables
 
 
@@ -34,10 +35,11 @@ def dashboard_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refreshed(spark: SparkSession, root: str, name: str, panels: dict[str, DataFrame]) -> DataFrame:
-    """Store the figures of the panels and return them."""
+    """Store the figures of the panels and return them, from a copy that the next refresh leaves alone."""
     folder = f"{work_root(spark)}/dashboards/{sha1(root.encode()).hexdigest()[:16]}/{name}"
-    panel_figures(panels).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    figures = stored_table(panel_figures(panels))
+    figures.write.mode("overwrite").parquet(folder)
+    return figures
 
 
 def overview_panels(spark: SparkSession, root: str, runs: DataFrame, as_of=views.DEFAULT_AS_OF) -> dict[str, DataFrame]:
